@@ -362,7 +362,7 @@ def amount_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return distributions.box_stats(feed.where("fraud_result IS NOT NULL"), ["fraud_result"], "amount")
 
 
-def _box_sql(values_sql: str, groups: str) -> str:
+def box_stats_sql(values_sql: str, groups: str) -> str:
     return f"""
 WITH v AS ({values_sql}),
 q AS (
@@ -379,7 +379,7 @@ GROUP BY ALL
 """
 
 
-AMOUNT_BOX_STATS_SQL = _box_sql(
+AMOUNT_BOX_STATS_SQL = box_stats_sql(
     "SELECT fraud_result, amount AS x FROM transaction_feed "
     "WHERE fraud_result IS NOT NULL AND amount IS NOT NULL AND NOT isnan(amount)",
     "fraud_result",
