@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlens.operators import features
-from ledgerlens.plans.io import write_table
+from ledgerlens.plans.io import new_version_path, write_table
 from ledgerlens.session import table_path
 from ledgerlens.sources import csv_io, landing, transactions
 from ledgerlens.sources.tables import read_feed, read_table
@@ -78,8 +78,8 @@ def ingest_landing(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataF
     Returns (accepted rows, rejected lines) as written.
     """
     classified = landing.classify_landing_lines(read_table(spark, data_dir, "landing_lines"))
-    path = table_path(spark, "landing_ingest")
-    classified.where("outcome != 'skipped'").write.mode("overwrite").partitionBy("outcome").parquet(path)
+    path = new_version_path(spark, "landing_ingest")
+    classified.where("outcome != 'skipped'").write.mode("errorifexists").partitionBy("outcome").parquet(path)
     written = spark.read.parquet(path)
     accepted = landing.accepted_rows(written)
     rejected = landing.rejected_rows(written)

@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators import evaluate, features, models
 from ledgerlens.plans import prep_jobs
-from ledgerlens.plans.io import read_written, write_table
+from ledgerlens.plans.io import read_written, table_exists, write_table
 from ledgerlens.plans.model_jobs import register_best
-from ledgerlens.session import model_dir, path_exists, table_path
+from ledgerlens.session import model_dir
 from ledgerlens.sources.tables import read_feed
 
 LABEL = "is_high_risk"
@@ -26,7 +26,7 @@ EXPERIMENT = "customer_risk"
 
 
 def _stage(spark: SparkSession, name: str, build: Callable[[], DataFrame], resume: bool) -> DataFrame:
-    if resume and path_exists(spark, table_path(spark, name)):
+    if resume and table_exists(spark, name):
         return read_written(spark, name)
     return write_table(spark, build(), name)
 

@@ -9,8 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.operators import distributions, profile
-from ledgerlens.plans.io import write_table
-from ledgerlens.session import table_path
+from ledgerlens.plans.io import latest_version, write_table
 from ledgerlens.sources.tables import read_feed
 
 
@@ -40,6 +39,7 @@ def transaction_profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     rows = []
     for name, df in sections.items():
-        written = write_table(spark, df, f"report/{name}")
-        rows.append((name, table_path(spark, f"report/{name}"), written.count()))
+        write_table(spark, df, f"report/{name}")
+        location = latest_version(spark, f"report/{name}")
+        rows.append((name, location, spark.read.parquet(location).count()))
     return spark.createDataFrame(rows, "section string, table_path string, rows bigint")
