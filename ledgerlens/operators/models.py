@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Sequence
 
 from pyspark import keyword_only
@@ -66,7 +67,7 @@ def make_classifier(model_type: str, total_weight: float, seed: int = 42):
             numTrees=100, maxDepth=30, featureSubsetStrategy="sqrt", seed=seed, **common,
         )
     if model_type == "gradient_boosting":
-        return GBTClassifier(seed=seed, maxIter=50, maxDepth=5, **common)
+        return GBTClassifier(seed=seed, maxIter=20, maxDepth=5, **common)
     raise ValueError(f"unknown model type {model_type}")
 
 
@@ -151,16 +152,19 @@ def compare_models(
     seed: int = 42,
 ) -> DataFrame:
     """Fit every candidate on the same split, save each model, and return one run record per candidate."""
-    rows = []
-    for model_type in candidates:
+    def run(model_type: str):
         run_id = uuid.uuid4().hex
         started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         model = fit_candidate(train, features, label, model_type, seed)
         path = f"{model_root.rstrip('/')}/{run_id}"
         save_pipeline(with_preprocessing(model, preprocessing), path)
         m = evaluate(model, test, label).first()
-        rows.append((run_id, experiment, started, model_type, m["accuracy"], m["precision"], m["recall"],
-                     m["f1_score"], m["roc_auc"], path))
+        return (run_id, experiment, started, model_type, m["accuracy"], m["precision"], m["recall"],
+                m["f1_score"], m["roc_auc"], path)
+
+    # Candidates are independent: their Spark jobs are submitted side by side.
+    with ThreadPoolExecutor(max_workers=max(1, len(candidates))) as pool:
+        rows = list(pool.map(run, candidates))
     return spark.createDataFrame(rows, RUN_SCHEMA)
 
 

@@ -17,6 +17,7 @@ broadcasts are bounded by the number of clusters.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import VectorAssembler
@@ -43,14 +44,16 @@ def fit_kmeans(
     seed: int = 42,
     max_iter: int = 300,
     partitions: int | None = None,
+    parallelism: int = 4,
 ) -> tuple[KMeansModel, list[list[float]]]:
     """Best of ``starts`` k-means fits (seeds ``seed .. seed + starts - 1``) by within-cluster cost.
 
     The input is hash-partitioned on the key and sorted within partitions
     first, because MLlib's k-means|| initialisation depends on the row layout;
     with a fixed layout the same seed gives the same clusters. The input is
-    cached for the repeated fits. Returns the model and its centroids
-    renumbered by ascending first coordinate.
+    cached for the repeated fits, which run ``parallelism`` at a time; the
+    lowest cost wins, ties to the earliest start. Returns the model and its
+    centroids.
     """
     spark = scaled.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -61,18 +64,20 @@ def fit_kmeans(
         .sortWithinPartitions("customer_id")
         .persist()
     )
+    def fit_one(i: int):
+        km = KMeans(k=k, seed=seed + i, maxIter=max_iter, tol=1e-9, featuresCol="_features",
+                    predictionCol="_cluster", initMode="k-means||")
+        model = km.fit(vectors)
+        return model.summary.trainingCost, i, model
+
+    # The starts are independent jobs over the same cached input: submit them together.
     try:
-        best = None
-        for i in range(starts):
-            km = KMeans(k=k, seed=seed + i, maxIter=max_iter, tol=0.0, featuresCol="_features",
-                        predictionCol="_cluster", initMode="k-means||")
-            model = km.fit(vectors)
-            cost = model.summary.trainingCost
-            if best is None or cost < best[0]:
-                best = (cost, model)
+        with ThreadPoolExecutor(max_workers=min(starts, parallelism)) as pool:
+            fits = list(pool.map(fit_one, range(starts)))
     finally:
         vectors.unpersist()
-    model = best[1]
+    best = min(fits, key=lambda t: (t[0], t[1]))
+    model = best[2]
     centers = [list(map(float, c)) for c in model.clusterCenters()]
     return model, centers
 

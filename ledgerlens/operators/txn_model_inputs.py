@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from ledgerlens.functions.columns import clean_double, present
 from ledgerlens.functions.timeparts import utc_hour, utc_weekday
 from ledgerlens.operators.ordering import exact_value_at_rank
+from ledgerlens.session import checkpoint_dir
 
 IDENTIFIER_COLUMNS = ["transaction_id", "batch_id", "account_id", "subscription_id", "customer_id"]
 
@@ -113,7 +114,13 @@ def chronological_split(current: DataFrame, train_fraction: float = 0.8) -> Data
     The cut is an exact order statistic found by bucketed counting, so only
     the rows of one bucket are sorted.
     """
-    timed = current.where(F.col("ts").isNotNull()).select("transaction_id", "ts", F.unix_micros("ts").alias("_us"))
+    checkpoint_dir(current.sparkSession)
+    # The cut takes several passes over these rows: a reliable checkpoint computes them once.
+    timed = (
+        current.where(F.col("ts").isNotNull())
+        .select("transaction_id", "ts", F.unix_micros("ts").alias("_us"))
+        .checkpoint()
+    )
     m = timed.select(F.count(F.lit(1))).first()[0]
     if m == 0:
         return timed.select("transaction_id", "ts", F.lit("train").alias("split"))

@@ -112,7 +112,7 @@ def fit_preprocessing(spark: SparkSession, feats: DataFrame):
 
 def preprocess_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """One model-ready row per customer; writes ``customer_features_processed``."""
-    feats = _customer_features(spark, data_dir)
+    feats = write_table(spark, _customer_features(spark, data_dir), "customer_features")
     model = fit_preprocessing(spark, feats)
     return write_table(spark, model.transform(feats).select(*PROCESSED_COLUMNS), "customer_features_processed")
 
@@ -128,7 +128,7 @@ FROM z JOIN c ON z.customer_id = c.customer_id
 
 def kmeans_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Standardized RFM and one of three k-means clusters per customer (best of ten starts)."""
-    rfm_df = features.rfm(read_feed(spark, data_dir))
+    rfm_df = write_table(spark, features.rfm(read_feed(spark, data_dir)), "customer_rfm")
     clustered, scaler, model = segment.kmeans_segments(rfm_df)
     scaler.write().overwrite().save(model_dir(spark, "rfm_scaler"))
     model.write().overwrite().save(model_dir(spark, "rfm_kmeans"))
@@ -148,7 +148,8 @@ def label_rfm(rfm_df: DataFrame, rule: str = "least_engaged"):
 
 def label_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """RFM clusters and the proxy label (least-engaged cluster is high risk); writes ``customer_labels``."""
-    labels, scaler, model = label_rfm(features.rfm(read_feed(spark, data_dir)))
+    rfm_df = write_table(spark, features.rfm(read_feed(spark, data_dir)), "customer_rfm")
+    labels, scaler, model = label_rfm(rfm_df)
     scaler.write().overwrite().save(model_dir(spark, "rfm_scaler"))
     model.write().overwrite().save(model_dir(spark, "rfm_kmeans"))
     return write_table(spark, labels, "customer_labels")
