@@ -55,3 +55,14 @@ def pearson(x: str, y: str) -> Column:
     syy = F.regr_syy(F.col(y), F.col(x))
     denom = F.sqrt(sxx * syy)
     return F.when(denom > 0, sxy / denom)
+
+
+def materialize_columns(df: DataFrame) -> DataFrame:
+    """The same rows behind a one-row generator, so later projections are not merged into earlier ones.
+
+    Catalyst collapses stacked projections by inlining each computed column
+    wherever it is used. When a costly column (a parsed cell, a regex test) is
+    used several times further up, that repeats the work per use and can make
+    the generated code too large to compile; this keeps it computed once.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(f"`{c}`") for c in df.columns]))))

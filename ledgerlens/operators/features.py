@@ -6,9 +6,8 @@ map-side before the shuffle, so a customer holding a large share of the rows
 costs one partial row per map task rather than one task holding its rows.
 
 The snapshot date is the latest ``ts`` over *all* rows plus one day, taken
-before rows with a null customer are dropped. It is read from the per-customer
-result (the null-customer group included) through a scalar subquery, so the
-feed is scanned once.
+before rows with a null customer are dropped. It is a scalar subquery that
+reads only the ``ts`` column.
 """
 
 from __future__ import annotations
@@ -40,6 +39,15 @@ def _latest_us(per_customer: DataFrame):
     return per_customer.select(F.max(F.unix_micros("_last_ts"))).scalar()
 
 
+def latest_ts_us(tx: DataFrame, ts: str = "ts"):
+    """The latest ``ts`` of all rows in epoch microseconds, as a scalar subquery.
+
+    It reads only the ``ts`` column and needs no shuffle beyond one partial
+    maximum per task.
+    """
+    return tx.select(F.max(F.unix_micros(F.col(ts)))).scalar()
+
+
 def customer_feature_state(tx: DataFrame, key: str = "customer_id") -> DataFrame:
     """Per-customer aggregates with each customer's latest ``ts`` (``_last_ts``), before recency.
 
@@ -83,7 +91,7 @@ def customer_features(tx: DataFrame, key: str = "customer_id") -> DataFrame:
     num_unique_products: distinct product categories, compared exactly;
     most_frequent_channel: the commonest channel, ties to the smallest value.
     """
-    return features_from_state(customer_feature_state(tx, key), key=key)
+    return features_from_state(customer_feature_state(tx, key), latest_ts_us(tx), key=key)
 
 
 def rfm(tx: DataFrame, key: str = "customer_id") -> DataFrame:
@@ -93,7 +101,7 @@ def rfm(tx: DataFrame, key: str = "customer_id") -> DataFrame:
         F.count("transaction_id").alias("frequency"),
         F.coalesce(F.sum("value"), F.lit(0).cast("bigint")).alias("monetary"),
     )
-    snapshot_us = _latest_us(per_customer) + F.lit(MICROS_PER_DAY)
+    snapshot_us = latest_ts_us(tx) + F.lit(MICROS_PER_DAY)
     return per_customer.where(F.col(key).isNotNull()).select(
         F.col(key), _recency("_last_ts", snapshot_us).alias("recency"), "frequency", "monetary"
     )

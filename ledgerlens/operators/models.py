@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlens.operators.evaluate import binary_metrics, class_weights, with_class_weights
+from ledgerlens.session import checkpoint_dir
 
 CANDIDATES = ("logistic_regression", "random_forest", "gradient_boosting")
 
@@ -63,8 +64,11 @@ def make_classifier(model_type: str, total_weight: float, seed: int = 42):
             maxIter=1000, tol=1e-10, family="binomial", **common,
         )
     if model_type == "random_forest":
+        # Deep trees: cache each row's node id between levels instead of re-walking every tree,
+        # and grow more nodes per pass over the data.
         return RandomForestClassifier(
-            numTrees=100, maxDepth=30, featureSubsetStrategy="sqrt", seed=seed, **common,
+            numTrees=100, maxDepth=30, featureSubsetStrategy="sqrt", seed=seed,
+            cacheNodeIds=True, maxMemoryInMB=1024, checkpointInterval=10, **common,
         )
     if model_type == "gradient_boosting":
         return GBTClassifier(seed=seed, maxIter=20, maxDepth=5, **common)
@@ -105,6 +109,13 @@ def with_preprocessing(model: PipelineModel, preprocessing: Sequence[Transformer
     return PipelineModel(stages=[*preprocessing, *model.stages])
 
 
+def classifier_part(model: PipelineModel) -> PipelineModel:
+    """The stages of a saved model that act on already-preprocessed feature columns."""
+    stages = list(model.stages)
+    start = next(i for i, st in enumerate(stages) if isinstance(st, FillNullFeatures))
+    return PipelineModel(stages=stages[start:])
+
+
 class FillNullFeatures(Transformer, DefaultParamsReadable, DefaultParamsWritable):
     """Fills nulls in the feature columns with 0 before they are assembled into a vector."""
 
@@ -128,8 +139,13 @@ def score(model: PipelineModel, df: DataFrame, keep: Sequence[str] = ("customer_
 
 
 def evaluate(model: PipelineModel, test: DataFrame, label: str, keep: Sequence[str] = ("customer_id",)) -> DataFrame:
-    """Five metrics of a fitted model on a labelled set, one row."""
-    scored = score(model, test, [*keep, label])
+    """Five metrics of a fitted model on a labelled set, one row.
+
+    The metrics take several passes over the scores, so the scored rows are
+    checkpointed once rather than re-scored by the model on every pass.
+    """
+    checkpoint_dir(test.sparkSession)
+    scored = score(model, test, [*keep, label]).checkpoint()
     return binary_metrics(scored, label, "prediction", "probability")
 
 

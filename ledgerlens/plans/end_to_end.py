@@ -5,6 +5,10 @@ stratified split -> candidate models -> best run -> scores. Every stage writes
 its table to the warehouse and the next stage reads it back, so a failed run
 can resume from the last written table (``resume=True``) instead of starting
 over, and a lost executor never forces upstream stages to be recomputed.
+
+Extreme customers can form a segment of their own; if the high-risk segment
+has a single member it is kept in the training part rather than failing the
+whole chain.
 """
 
 from __future__ import annotations
@@ -54,7 +58,7 @@ def end_to_end_risk_scores(spark: SparkSession, data_dir: str, resume: bool = Fa
         return joined.select(*prep_jobs.PROCESSED_COLUMNS, F.coalesce(F.col(LABEL), F.lit(0)).cast("int").alias(LABEL))
 
     training = _stage(spark, "e2e_training", build_training, resume)
-    split = _stage(spark, "e2e_split", lambda: evaluate.stratified_split(training, LABEL), resume)
+    split = _stage(spark, "e2e_split", lambda: evaluate.stratified_split(training, LABEL, strict=False), resume)
     train = split.where(F.col("split") == "train").drop("split")
     test = split.where(F.col("split") == "test").drop("split")
 

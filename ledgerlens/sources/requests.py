@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.columns import materialize_columns
+
 # The ten numeric fields of a scoring request, in validation order.
 REQUEST_FIELDS = [
     "recency",
@@ -39,18 +41,24 @@ def validate_requests(requests: DataFrame, body: str = "body", keep: tuple[str,
         F.json_object_keys(F.col(body)).alias("_keys"),
         F.json_tuple(F.col(body), *REQUEST_FIELDS).alias(*raw_names),
     )
+    parsed = materialize_columns(parsed)
+    numbers = parsed.select(
+        *keep, "_body", "_keys", *raw_names,
+        *[F.when(F.col(raw).rlike(NUMBER_RE), F.regexp_extract(F.col(raw), NUMBER_RE, 1).try_cast("double"))
+          .alias(f"_n_{name}") for name, raw in zip(REQUEST_FIELDS, raw_names)],
+    )
+    numbers = materialize_columns(numbers)
     values = []
     reasons = []
     for name, raw in zip(REQUEST_FIELDS, raw_names):
-        text = F.regexp_extract(F.col(raw), NUMBER_RE, 1)
-        number = F.when(F.col(raw).rlike(NUMBER_RE), text.try_cast("double"))
+        number = F.col(f"_n_{name}")
         finite = number.isNotNull() & (F.abs(number) < F.lit(float("inf")))
         values.append(F.when(finite, number))
         reasons.append(
             F.when(F.col(raw).isNull(), F.lit(f"missing:{name}")).when(~finite, F.lit(f"invalid:{name}"))
         )
     reason = F.when(F.col("_keys").isNull(), F.lit("malformed_json")).otherwise(F.coalesce(*reasons))
-    staged = parsed.select(*keep, "_body", reason.alias("reason"), *[v.alias(n) for v, n in zip(values, REQUEST_FIELDS)])
+    staged = numbers.select(*keep, "_body", reason.alias("reason"), *[v.alias(n) for v, n in zip(values, REQUEST_FIELDS)])
     accepted = F.col("reason").isNull()
     return staged.select(
         *keep,
