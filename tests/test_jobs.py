@@ -220,3 +220,32 @@ def test_landing_stream_equals_batch(spark, sf001):
     batch = landing.classify_landing_lines(lines)
     assert _bag(read_appended(spark, path + "/ok")) == _bag(landing.accepted_rows(batch))
     assert _bag(read_appended(spark, path + "/bad")) == _bag(landing.rejected_rows(batch))
+
+
+def test_smote_with_repeated_vectors(spark):
+    rng = np.random.default_rng(3)
+    base = rng.normal(size=(12, 2))
+    pts = np.vstack([base, np.repeat(base[:2], 7, axis=0)])
+    rows = [(f"f{i}", float(a), float(b), 1) for i, (a, b) in enumerate(pts)]
+    rows += [(f"g{i}", 0.0, 0.0, 0) for i in range(3 * len(pts))]
+    df = spark.createDataFrame(rows, "transaction_id string, a double, b double, fraud_result int")
+    out = np.array([[r["a"], r["b"]] for r in smote(df, ["a", "b"], k=5).collect()])
+    assert len(out) == 2 * len(pts)
+    d = ((pts[:, None, :] - pts[None, :, :]) ** 2).sum(axis=2)
+    np.fill_diagonal(d, np.inf)
+    radius = np.sort(d, axis=1)[:, 4]
+    for s in out:
+        ok = False
+        for i in range(len(pts)):
+            for j in np.where(d[i] <= radius[i] + 1e-12)[0]:
+                seg = pts[j] - pts[i]
+                if np.allclose(seg, 0):
+                    ok = np.allclose(s, pts[i], atol=1e-9)
+                else:
+                    u = float(np.dot(s - pts[i], seg) / np.dot(seg, seg))
+                    ok = -1e-9 <= u <= 1 + 1e-9 and np.allclose(pts[i] + u * seg, s, atol=1e-9)
+                if ok:
+                    break
+            if ok:
+                break
+        assert ok
