@@ -97,16 +97,20 @@ def landing_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_landing(spark, data_dir)[1]
 
 
+def merge_landing(spark: SparkSession, data_dir: str, current: DataFrame) -> DataFrame:
+    """Ingest the landing files and merge their accepted rows into ``current``; writes ``transactions_merged``."""
+    accepted, _ = ingest_landing(spark, data_dir)
+    merged = transactions.upsert_transactions(current, accepted)
+    return write_table(spark, merged, "transactions_merged")
+
+
 def upsert_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge accepted landing rows into the current transaction table; writes ``transactions_merged``.
 
     The merge starts from the current table derived from the feed each time,
     so running it again with the same landing files writes the same table.
     """
-    current = transactions.current_transactions(read_feed(spark, data_dir))
-    accepted, _ = ingest_landing(spark, data_dir)
-    merged = transactions.upsert_transactions(current, accepted)
-    return write_table(spark, merged, "transactions_merged")
+    return merge_landing(spark, data_dir, transactions.current_transactions(read_feed(spark, data_dir)))
 
 
 def refresh_customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,7 +128,7 @@ def refresh_customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = write_table(
         spark, features.customer_feature_state(current).where("customer_id IS NOT NULL"), "customer_feature_state"
     )
-    merged = upsert_transactions(spark, data_dir)
+    merged = merge_landing(spark, data_dir, current)
 
     landed = merged.where(F.col("source") == "landing").select("transaction_id", "customer_id")
     replaced = current.join(landed.select("transaction_id"), "transaction_id").select("customer_id")
@@ -133,8 +137,7 @@ def refresh_customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     fresh = features.customer_feature_state(merged.join(touched, "customer_id", "left_semi"))
     kept = stored.join(touched, "customer_id", "left_anti")
     state = write_table(spark, kept.unionByName(fresh), "customer_feature_state_merged")
-    latest_us = merged.select(F.max(F.unix_micros("ts"))).scalar()
-    refreshed = features.features_from_state(state, latest_us)
+    refreshed = features.features_from_state(state, features.latest_ts_us(merged))
     return write_table(spark, refreshed, "customer_features_merged")
 
 

@@ -21,13 +21,20 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 
 def read_csv_by_header(
-    spark: SparkSession, path: str, schema: T.StructType, null_tokens: tuple[str, ...] = ()
+    spark: SparkSession, path: str, schema: T.StructType | None = None, null_tokens: tuple[str, ...] = ()
 ) -> DataFrame:
     """Read a CSV folder with a header, binding columns by name and casting to ``schema``.
 
     Empty unquoted cells are null; ``null_tokens`` (for example
-    ``MISSING_TOKENS``) lists further cell texts to read as null.
+    ``MISSING_TOKENS``) lists further cell texts to read as null. Without a
+    schema the column types are inferred from the data (one extra pass).
     """
+    if schema is None:
+        inferred = (
+            spark.read.option("header", True).option("inferSchema", True).option("escape", '"')
+            .option("nullValue", "").csv(path)
+        )
+        schema = inferred.schema
     text = (
         spark.read.option("header", True)
         .option("inferSchema", False)

@@ -204,3 +204,35 @@ def test_roc_auc_example_and_zero_division(spark):
     none_positive = df.withColumn("p", F.lit(0))
     m = evaluate.binary_metrics(none_positive, "y", "p", "s").first()
     assert (m["precision"], m["recall"], m["f1_score"]) == (0.0, 0.0, 0.0)
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, sf001):
+    from ledgerlens.plans import customer_jobs, profile_jobs
+
+    def snapshot():
+        feats = sorted(map(tuple, customer_jobs.rfm(spark, sf001).collect()))
+        parts = sorted(map(tuple, profile_jobs.volume_by_time(spark, sf001).collect()))
+        days = sorted(map(tuple, profile_jobs.missing_map(spark, sf001).where("column_name = 'ts'").collect()),
+                      key=repr)
+        return feats, parts, days
+
+    before = snapshot()
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Pacific/Chatham")
+    try:
+        after = snapshot()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert before == after
+
+
+def test_csv_read_binds_by_header_and_infers(spark, tmp_path):
+    from ledgerlens.sources import csv_io
+
+    path = str(tmp_path / "csv")
+    df = spark.createDataFrame([("x", 1, 2.5), ("y", None, None)], "name string, n int, v double")
+    df.select("v", "name", "n").write.option("header", True).csv(path)
+    back = csv_io.read_csv_by_header(spark, path, df.schema)
+    assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, df.collect()), key=repr)
+    inferred = csv_io.read_csv_by_header(spark, path)
+    assert dict(inferred.dtypes)["n"] == "int"
