@@ -8,7 +8,7 @@ rank scores, under one of two rules:
 
 * ``least_engaged`` (default): the lowest score - highest recency, lowest
   frequency and spend, the segment a credit team would call dormant;
-* ``most_engaged``: the highest score, the choice the original label code made.
+* ``most_engaged``: the highest score, the opposite choice, reported for comparison.
 
 Everything after the fit works on one row per cluster, so those windows and
 broadcasts are bounded by the number of clusters.

@@ -1,4 +1,4 @@
-"""Preprocessing and segmentation jobs over the customer features, with reference SQL.
+"""Preprocessing and segmentation jobs over the customer features, with equivalent SQL.
 
 The fitted stages (medians, means and scales, the channel mode, the category
 list, the RFM scaler and the k-means centroids) are saved under the

@@ -1,4 +1,4 @@
-"""Profiling jobs over the transaction feed, with reference SQL for the exact ones.
+"""Profiling jobs over the transaction feed, with equivalent SQL for the exact ones.
 
 Every job reads ``transaction_feed`` from ``data_dir`` and returns one report.
 The ``*_SQL`` constants state the same reports in plain SQL over a view named
