@@ -17,12 +17,13 @@ from ledgerlens.sources.tables import FEED_COLUMNS, TRANSACTION_COLUMNS
 def current_transactions(feed: DataFrame, key: str = "transaction_id", version: str = "loaded_at") -> DataFrame:
     """One row per transaction id: the row delivered last (greatest ``loaded_at``).
 
-    Rows that tie on the latest delivery time are interchangeable; any one of
-    them is kept. Values are not cleaned.
+    Distinct rows that tie on the latest delivery time are settled by the
+    greatest remaining values in column order (nulls lowest), so reruns give
+    the same table. Values are not cleaned.
     """
-    others = [c for c in feed.columns if c != key]
-    latest = feed.groupBy(key).agg(F.max_by(F.struct(*others), F.col(version)).alias("_row"))
-    return latest.select(key, *[F.col(f"_row.{c}").alias(c) for c in others]).select(
+    others = [c for c in feed.columns if c not in (key, version)]
+    latest = feed.groupBy(key).agg(F.max(F.struct(F.col(version), *[F.col(c) for c in others])).alias("_row"))
+    return latest.select(key, *[F.col(f"_row.{c}").alias(c) for c in [version, *others]]).select(
         *[c for c in FEED_COLUMNS if c in feed.columns]
     )
 
