@@ -261,6 +261,28 @@ FROM agg
 """
 
 
+PROVIDER_PRODUCT_DIMENSIONS = ["provider_id", "product_id"]
+
+
+def fraud_rate_by_provider_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fraud rate per payment provider and per product, each ranked highest first.
+
+    Providers and products are finer than category and channel: a fraud
+    pattern tied to one provider or one product shows here before it moves a
+    category's rate.
+    """
+    return profile.fraud_rate_by_category(read_feed(spark, data_dir), PROVIDER_PRODUCT_DIMENSIONS)
+
+
+FRAUD_RATE_BY_PROVIDER_PRODUCT_SQL = FRAUD_RATE_BY_CATEGORY_SQL.replace(
+    _CATEGORY_LONG_SQL,
+    "\nUNION ALL\n".join(
+        f"SELECT '{d}' AS dimension, CAST({d} AS VARCHAR) AS category, fraud_result, ts FROM transaction_feed"
+        for d in PROVIDER_PRODUCT_DIMENSIONS
+    ),
+)
+
+
 def volume_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts by UTC hour and weekday."""
     return profile.volume_by_time(read_feed(spark, data_dir))
