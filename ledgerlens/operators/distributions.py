@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlens.functions.columns import clean_double
+from ledgerlens.operators.ordering import exact_quantiles
 
 
 def _bounds(values: DataFrame, col: str):
@@ -61,7 +62,8 @@ def histogram(df: DataFrame, value: str, bins: int = 100) -> DataFrame:
 def box_stats(df: DataFrame, group_cols: Sequence[str], value: str) -> DataFrame:
     """Box-plot statistics of ``value`` per group over non-null, non-NaN values.
 
-    q1, median and q3 are exact quantiles with linear interpolation; the
+    q1, median and q3 are exact quantiles with linear interpolation (bucketed,
+    so a large group is never sorted in one task); the
     whiskers are the most extreme observed values within 1.5 IQR of the
     quartiles, and ``outliers`` counts the values beyond them. The quartiles
     come from one grouped aggregation; the per-group fences (one row per group)
@@ -71,9 +73,7 @@ def box_stats(df: DataFrame, group_cols: Sequence[str], value: str) -> DataFrame
     clean = df.select(*groups, clean_double(F.col(value).cast("double")).alias("_v")).where(
         F.col("_v").isNotNull()
     )
-    quart = clean.groupBy(*groups).agg(
-        F.count(F.lit(1)).alias("n"), F.percentile("_v", [0.25, 0.5, 0.75]).alias("_q")
-    )
+    quart = exact_quantiles(clean, groups, "_v", [0.25, 0.5, 0.75])
     fences = quart.select(
         *groups,
         "n",

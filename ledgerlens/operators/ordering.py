@@ -77,3 +77,78 @@ def exact_value_at_rank(df: DataFrame, value_col: str, rank: int, buckets: int =
         value_col, "_need", F.row_number().over(Window.partitionBy("_bucket").orderBy(value_col)).alias("_pos")
     )
     return ordered.where(F.col("_pos") == F.col("_need")).select(F.max(value_col)).scalar()
+
+
+def exact_quantiles(
+    df: DataFrame, group_cols: Sequence[str], value: str, quantiles: Sequence[float], buckets: int = 256,
+    accuracy: int = 10000,
+) -> DataFrame:
+    """Exact quantiles with linear interpolation per group, without one task holding a whole group.
+
+    For quantile q of a group of n non-null values, the result interpolates
+    the values at 0-based ranks floor(q (n-1)) and ceil(q (n-1)), exactly as
+    Spark's ``percentile``. Values are first counted per distinct value
+    (combined map-side), each group's distinct values are cut into quantile
+    buckets, per-bucket counts locate the buckets that hold the wanted ranks,
+    and only those buckets are sorted. Returns ``group_cols..., n, _q`` with
+    ``_q`` an array aligned with ``quantiles``.
+    """
+    from ledgerlens.session import checkpoint_dir
+
+    groups = list(group_cols) or ["_all"]
+    source = df if group_cols else df.withColumn("_all", F.lit(0))
+    checkpoint_dir(df.sparkSession)
+    clean = source.select(*groups, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
+    # Several passes read the distinct-value counts: a reliable checkpoint computes them once.
+    counts = clean.groupBy(*groups, "_v").agg(F.count(F.lit(1)).alias("_c")).checkpoint()
+    probs = [i / buckets for i in range(1, buckets)]
+    per_group = counts.groupBy(*groups).agg(
+        F.sum("_c").alias("n"), F.percentile_approx("_v", probs, accuracy).alias("_splits")
+    )
+    bucketed = counts.join(per_group.select(*groups, "_splits"), groups).select(
+        *groups, "_v", "_c", F.size(F.filter("_splits", lambda s: s < F.col("_v"))).alias("_b")
+    )
+    totals = bucketed.groupBy(*groups, "_b").agg(F.sum("_c").alias("_bc"))
+    # One row per group and bucket: the running window spans at most `buckets` rows per group.
+    upto = Window.partitionBy(*groups).orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
+    totals = totals.withColumn("_end", F.sum("_bc").over(upto)).withColumn("_start", F.col("_end") - F.col("_bc"))
+
+    qs = F.array(*[F.lit(float(q)) for q in quantiles])
+    targets = per_group.select(*groups, "n", F.posexplode(qs).alias("_i", "_q")).withColumn(
+        "_pos", F.col("_q") * (F.col("n") - F.lit(1)).cast("double")
+    )
+    ranks = targets.select(
+        *groups, "_i", "_pos",
+        F.explode(F.array(
+            F.struct(F.lit("lo").alias("which"), F.floor("_pos").cast("bigint").alias("r")),
+            F.struct(F.lit("hi").alias("which"), F.ceil("_pos").cast("bigint").alias("r")),
+        )).alias("_t"),
+    ).select(*groups, "_i", "_pos", "_t.which", "_t.r")
+    # At most groups x quantiles x 2 rows: broadcast against the per-bucket totals.
+    located = totals.join(
+        F.broadcast(ranks), [*groups]
+    ).where((F.col("r") >= F.col("_start")) & (F.col("r") < F.col("_end"))).select(
+        *groups, "_i", "_pos", "which", "r", "_b", "_start"
+    )
+    wanted = located.select(*groups, "_b", "_start").distinct()
+    inside = bucketed.join(F.broadcast(wanted), [*groups, "_b"])
+    within = Window.partitionBy(*groups, "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    inside = inside.withColumn("_cend", F.col("_start") + F.sum("_c").over(within))
+    picked = inside.join(F.broadcast(located.drop("_start")), [*groups, "_b"]).where(
+        (F.col("r") >= F.col("_cend") - F.col("_c")) & (F.col("r") < F.col("_cend"))
+    )
+    per_q = picked.groupBy(*groups, "_i").agg(
+        F.first("_pos").alias("_pos"),
+        F.max(F.when(F.col("which") == "lo", F.col("_v"))).alias("_vlo"),
+        F.max(F.when(F.col("which") == "hi", F.col("_v"))).alias("_vhi"),
+    )
+    lo = F.floor("_pos")
+    hi = F.ceil("_pos")
+    interp = F.when(lo == hi, F.col("_vlo")).otherwise(
+        (hi - F.col("_pos")) * F.col("_vlo") + (F.col("_pos") - lo) * F.col("_vhi")
+    )
+    arrays = per_q.groupBy(*groups).agg(F.sort_array(F.collect_list(F.struct("_i", interp.alias("x")))).alias("_qs"))
+    out = per_group.select(*groups, "n").join(arrays, groups, "left").select(
+        *groups, "n", F.transform("_qs", lambda s: s["x"]).alias("_q")
+    )
+    return out if group_cols else out.drop("_all")

@@ -5,7 +5,7 @@ need: ``Imputer`` takes an approximate median, ``StandardScaler`` divides by
 the sample deviation and does not centre by default, and ``OneHotEncoder``
 orders categories by frequency and drops one. These stages instead:
 
-* fit with one aggregation each (exact ``median``, ``avg`` / ``stddev_pop``,
+* fit with aggregations (bucketed exact medians, ``avg`` / ``stddev_pop``,
   deterministic ``mode``), so only one value per column reaches the driver;
 * apply as plain column expressions, which stay inside whole-stage codegen;
 * keep their fitted values as ``Params``, so a ``PipelineModel`` holding them
@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import features as feature_ops
+from ledgerlens.operators.ordering import exact_quantiles
 
 
 class _Persistable(DefaultParamsReadable, DefaultParamsWritable):
@@ -59,7 +60,11 @@ class MedianImputerModel(Model, HasInputCols, _HasFloats, _Persistable):
 
 
 class MedianImputer(Estimator, HasInputCols, _Persistable):
-    """Fits the exact median (linear interpolation) of each column over its non-null values."""
+    """Fits the exact median (linear interpolation) of each column over its non-null values.
+
+    The medians come from bucketed exact quantiles, so a column with very many
+    distinct values is never gathered in one task.
+    """
 
     @keyword_only
     def __init__(self, inputCols=None):
@@ -68,8 +73,12 @@ class MedianImputer(Estimator, HasInputCols, _Persistable):
 
     def _fit(self, dataset: DataFrame) -> MedianImputerModel:
         cols = self.getInputCols()
-        row = dataset.agg(*[F.median(F.col(c).cast("double")).alias(c) for c in cols]).first()
-        vals = [row[c] for c in cols]
+        long = dataset.select(
+            F.explode(F.array(*[F.struct(F.lit(i).alias("_col"), F.col(c).cast("double").alias("_x"))
+                                for i, c in enumerate(cols)])).alias("_s")
+        ).select("_s.*")
+        found = {r["_col"]: r["_q"][0] for r in exact_quantiles(long, ["_col"], "_x", [0.5]).collect()}
+        vals = [found.get(i) for i in range(len(cols))]
         return MedianImputerModel(
             inputCols=cols, values=[v if v is not None else 0.0 for v in vals], present=[v is not None for v in vals]
         )

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import clean_double, is_missing, pearson, present, wilson_bounds
+from ledgerlens.operators.ordering import exact_quantiles
 from ledgerlens.functions.timeparts import utc_date, utc_day_name, utc_hour, utc_month, utc_weekday
 
 CATEGORY_DIMENSIONS = ["product_category", "channel_id", "pricing_strategy", "currency_code"]
@@ -95,7 +96,8 @@ def numeric_summary(
 ) -> DataFrame:
     """count, mean, sample std, min, quartiles and max of numeric columns (NaN as null).
 
-    Quartiles are exact with linear interpolation by default. With
+    Quartiles are exact with linear interpolation by default (bucketed, see
+    ``operators.ordering.exact_quantiles``). With
     ``relative_error`` they come from Spark's approximate percentile sketch,
     which returns actual column values whose rank is within that fraction of
     the count of the exact rank; use it when a column has too many distinct
@@ -104,19 +106,16 @@ def numeric_summary(
     aggs = []
     for i, c in enumerate(columns):
         x = clean_double(F.col(c).cast("double"))
-        if relative_error is None:
-            quart = F.percentile(x, [0.25, 0.5, 0.75])
-        else:
-            accuracy = max(1, int(round(1.0 / relative_error)))
-            quart = F.percentile_approx(x, [0.25, 0.5, 0.75], accuracy)
         aggs += [
             F.count(x).alias(f"_n{i}"),
             F.avg(x).alias(f"_mean{i}"),
             F.stddev_samp(x).alias(f"_std{i}"),
             F.min(x).alias(f"_min{i}"),
-            quart.alias(f"_q{i}"),
             F.max(x).alias(f"_max{i}"),
         ]
+        if relative_error is not None:
+            accuracy = max(1, int(round(1.0 / relative_error)))
+            aggs.append(F.percentile_approx(x, [0.25, 0.5, 0.75], accuracy).alias(f"_q{i}"))
     agg = df.agg(*aggs)
     structs = [
         F.struct(
@@ -125,14 +124,26 @@ def numeric_summary(
             F.col(f"_mean{i}").alias("mean"),
             F.col(f"_std{i}").alias("std"),
             F.col(f"_min{i}").alias("min"),
-            F.col(f"_q{i}")[0].cast("double").alias("p25"),
-            F.col(f"_q{i}")[1].cast("double").alias("p50"),
-            F.col(f"_q{i}")[2].cast("double").alias("p75"),
+            (F.col(f"_q{i}") if relative_error is not None else F.lit(None).cast("array<double>")).alias("_q"),
             F.col(f"_max{i}").alias("max"),
         )
         for i, c in enumerate(columns)
     ]
-    return _explode_structs(agg, structs)
+    stats = _explode_structs(agg, structs)
+    if relative_error is None:
+        long = _explode_structs(
+            df, [F.struct(F.lit(c).alias("column_name"), clean_double(F.col(c).cast("double")).alias("_x"))
+                 for c in columns]
+        )
+        exact = exact_quantiles(long, ["column_name"], "_x", [0.25, 0.5, 0.75]).select("column_name", "_q")
+        stats = stats.drop("_q").join(exact, "column_name", "left")
+    return stats.select(
+        "column_name", "count", "mean", "std", "min",
+        F.col("_q")[0].cast("double").alias("p25"),
+        F.col("_q")[1].cast("double").alias("p50"),
+        F.col("_q")[2].cast("double").alias("p75"),
+        "max",
+    )
 
 
 def with_hour(df: DataFrame, ts: str = "ts") -> DataFrame:
