@@ -236,3 +236,19 @@ def test_csv_read_binds_by_header_and_infers(spark, tmp_path):
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, df.collect()), key=repr)
     inferred = csv_io.read_csv_by_header(spark, path)
     assert dict(inferred.dtypes)["n"] == "int"
+
+
+def test_bucketed_exact_quantiles_equal_one_pass_percentile(spark):
+    import random
+
+    from ledgerlens.operators.ordering import exact_quantiles
+
+    rng = random.Random(5)
+    rows = [("a", float(rng.randint(0, 40))) for _ in range(3000)] + [("b", rng.gauss(0, 1)) for _ in range(2000)]
+    rows += [("c", 7.0), ("d", 1.0), ("d", 2.0), ("d", 3.0), ("d", 10.0), ("d", None)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    qs = [0.1, 0.25, 0.5, 0.75, 0.9]
+    bucketed = {r["g"]: (r["n"], r["_q"]) for r in exact_quantiles(df, ["g"], "v", qs, buckets=8, max_buffer=1).collect()}
+    one_pass = {r["g"]: (r["n"], r["_q"]) for r in exact_quantiles(df, ["g"], "v", qs).collect()}
+    assert bucketed == one_pass
+    assert bucketed["d"][0] == 4 and bucketed["d"][1] == pytest.approx([1.3, 1.75, 2.5, 4.75, 7.9])
