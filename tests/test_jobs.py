@@ -249,3 +249,18 @@ def test_smote_with_repeated_vectors(spark):
             if ok:
                 break
         assert ok
+
+
+def test_update_sink_compaction_keeps_current_rows(spark, tmp_path):
+    from ledgerlens.streaming import sinks
+
+    path = str(tmp_path / "updates")
+    schema = "k string, v bigint"
+    sinks.write_batch(spark.createDataFrame([("a", 1), ("b", 1)], schema), path, 0)
+    sinks.write_batch(spark.createDataFrame([("a", 2)], schema), path, 1)
+    before = sorted(map(tuple, sinks.read_latest(spark, path, ["k"]).collect()))
+    assert sinks.compact(spark, path, ["k"]) == 1
+    sinks.write_batch(spark.createDataFrame([("b", 3), ("c", 1)], schema), path, 2)
+    after = sorted(map(tuple, sinks.read_latest(spark, path, ["k"]).collect()))
+    assert before == [("a", 2), ("b", 1)]
+    assert after == [("a", 2), ("b", 3), ("c", 1)]
