@@ -20,9 +20,6 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators.ordering import prefix_sums_before, quantile_bucket
 
-HASH_BUCKETS = 4096
-
-
 def split_quotas(class_counts: dict, test_fraction: float) -> dict:
     """Test rows per class: floor shares of ceil(test_fraction * n), leftovers by largest remainder."""
     n = sum(class_counts.values())

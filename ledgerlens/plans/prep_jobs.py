@@ -138,6 +138,8 @@ def kmeans_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_rfm(rfm_df: DataFrame, rule: str = "least_engaged"):
     """Cluster RFM rows and flag the chosen cluster; returns (labels, scaler, model)."""
+    if rule not in segment.RULES:
+        raise ValueError(f"rule must be one of {segment.RULES}")
     clustered, scaler, model = segment.kmeans_segments(rfm_df)
     clustered = clustered.select("customer_id", *RFM_COLUMNS, "cluster")
     choices = segment.risk_cluster(segment.cluster_rank_scores(segment.cluster_profile(clustered)))

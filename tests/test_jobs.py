@@ -7,7 +7,6 @@ import os
 import tempfile
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import evaluate, features, models, segment, txn_model_inputs
