@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlens.operators import features
-from ledgerlens.plans.io import new_version_path, write_table
+from ledgerlens.plans.io import new_version_path, read_written, table_exists, write_table
 from ledgerlens.session import table_path
 from ledgerlens.sources import csv_io, landing, transactions
 from ledgerlens.sources.tables import read_feed, read_table
@@ -113,21 +115,46 @@ def upsert_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge_landing(spark, data_dir, transactions.current_transactions(read_feed(spark, data_dir)))
 
 
+def feed_fingerprint(spark: SparkSession, df: DataFrame) -> str:
+    """A short hash of the files behind a table (path, length, modification time).
+
+    Listing file metadata is cheap; it tells whether tables derived from the
+    feed are still current without reading any rows.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    parts = []
+    for f in sorted(df.inputFiles()):
+        path = jvm.org.apache.hadoop.fs.Path(f)
+        status = path.getFileSystem(conf).getFileStatus(path)
+        parts.append(f"{f}|{status.getLen()}|{status.getModificationTime()}")
+    return hashlib.sha256("\n".join(parts).encode()).hexdigest()[:16]
+
+
 def refresh_customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer features over the merged table, recomputing only customers whose rows changed.
 
-    The stored table (features of the current transactions, with each
-    customer's latest ``ts``) is kept for every customer that no landing row
-    touched; touched customers - those of a landing row and those whose
-    replaced row belonged to them - are aggregated again from the merged
-    table. Recency of all customers is then recomputed from the new snapshot
-    without re-aggregating. Writes ``customer_features_merged``.
+    The stored state (per-customer aggregates of the current transactions,
+    with each customer's latest ``ts``) is kept per feed fingerprint: while
+    the feed's files are unchanged, later runs reuse it instead of
+    re-aggregating the feed. Customers touched by the landing files - those of
+    a landing row and those whose replaced row belonged to them - are
+    aggregated again from the merged table and merged into the stored state by
+    customer_id. Recency of all customers is then recomputed from the new
+    snapshot without re-aggregating. Writes ``customer_features_merged``.
     """
     feed = read_feed(spark, data_dir)
-    current = write_table(spark, transactions.current_transactions(feed), "transactions_current")
-    stored = write_table(
-        spark, features.customer_feature_state(current).where("customer_id IS NOT NULL"), "customer_feature_state"
-    )
+    fingerprint = feed_fingerprint(spark, feed)
+    current_name = f"transactions_current_by_feed/{fingerprint}"
+    state_name = f"customer_feature_state_by_feed/{fingerprint}"
+    if table_exists(spark, current_name) and table_exists(spark, state_name):
+        current = read_written(spark, current_name)
+        stored = read_written(spark, state_name)
+    else:
+        current = write_table(spark, transactions.current_transactions(feed), current_name)
+        stored = write_table(
+            spark, features.customer_feature_state(current).where("customer_id IS NOT NULL"), state_name
+        )
     merged = merge_landing(spark, data_dir, current)
 
     landed = merged.where(F.col("source") == "landing").select("transaction_id", "customer_id")

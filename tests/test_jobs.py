@@ -263,3 +263,14 @@ def test_update_sink_compaction_keeps_current_rows(spark, tmp_path):
     after = sorted(map(tuple, sinks.read_latest(spark, path, ["k"]).collect()))
     assert before == [("a", 2), ("b", 1)]
     assert after == [("a", 2), ("b", 3), ("c", 1)]
+
+
+def test_refresh_reuses_stored_state_for_an_unchanged_feed(spark, sf001):
+    from ledgerlens.plans.io import latest_version
+
+    first = _bag(customer_jobs.refresh_customer_features(spark, sf001))
+    fp = customer_jobs.feed_fingerprint(spark, read_feed(spark, sf001))
+    stored = latest_version(spark, f"customer_feature_state_by_feed/{fp}")
+    second = _bag(customer_jobs.refresh_customer_features(spark, sf001))
+    assert first == second
+    assert latest_version(spark, f"customer_feature_state_by_feed/{fp}") == stored
