@@ -102,6 +102,9 @@ def kmeans_segments(rfm_df: DataFrame, k: int = 3, starts: int = 10, seed: int =
     A null measure (a customer whose times are all missing) is placed at the
     mean, z = 0, for clustering.
     """
+    customers = rfm_df.select(F.count(F.lit(1))).first()[0]
+    if customers < k:
+        raise ValueError(f"k-means needs at least {k} customers, got {customers}")
     scaled, scaler = standardize_rfm(rfm_df)
     feats = [f"{m}_z" for m in RFM_COLUMNS]
     scaled = scaled.fillna(0.0, subset=feats)

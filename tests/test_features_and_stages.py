@@ -252,3 +252,9 @@ def test_bucketed_exact_quantiles_equal_one_pass_percentile(spark):
     one_pass = {r["g"]: (r["n"], r["_q"]) for r in exact_quantiles(df, ["g"], "v", qs).collect()}
     assert bucketed == one_pass
     assert bucketed["d"][0] == 4 and bucketed["d"][1] == pytest.approx([1.3, 1.75, 2.5, 4.75, 7.9])
+
+
+def test_kmeans_needs_enough_customers(spark):
+    rows = spark.createDataFrame([("a", 1, 1, 1), ("b", 2, 2, 2)], "customer_id string, recency int, frequency bigint, monetary bigint")
+    with pytest.raises(ValueError):
+        segment.kmeans_segments(rows)
