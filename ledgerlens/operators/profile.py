@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import clean_double, is_missing, pearson, present, wilson_bounds
 from ledgerlens.operators.ordering import exact_quantiles
-from ledgerlens.functions.timeparts import utc_date, utc_day_name, utc_hour, utc_month, utc_weekday
+from ledgerlens.functions.timeparts import MICROS_PER_DAY, utc_date, utc_day_name, utc_hour, utc_month, utc_weekday
 
 CATEGORY_DIMENSIONS = ["product_category", "channel_id", "pricing_strategy", "currency_code"]
 NUMERIC_SUMMARY_COLUMNS = ["amount", "value", "pricing_strategy"]
@@ -351,6 +351,27 @@ def fraud_rate_intervals(
     )
 
 
+def delivery_quality(df: DataFrame, ts: str = "ts", loaded: str = "loaded_at") -> DataFrame:
+    """Per UTC day of delivery: rows, distinct ids, repeated ids, late rows, missing times and worst delay.
+
+    A row is late when it was delivered more than 24 hours after its event
+    time. One aggregation per delivery day (the distinct count adds a
+    map-side-combined second step).
+    """
+    delay_us = F.unix_micros(F.col(loaded)) - F.unix_micros(F.col(ts))
+    by_day = df.groupBy(utc_date(loaded).alias("day")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_distinct("transaction_id").alias("distinct_ids"),
+        F.count_if(delay_us > F.lit(MICROS_PER_DAY)).alias("late_rows"),
+        F.count_if(F.col(ts).isNull()).alias("missing_ts"),
+        F.max(delay_us).alias("_max_delay_us"),
+    )
+    return by_day.select(
+        "day", "rows", "distinct_ids", (F.col("rows") - F.col("distinct_ids")).alias("repeated_rows"),
+        "late_rows", "missing_ts", (F.col("_max_delay_us") / F.lit(3_600_000_000.0)).alias("max_delay_hours"),
+    )
+
+
 def approx_distinct_customers(
     df: DataFrame, dims: Sequence[str] = ("product_category", "channel_id"), key: str = "customer_id",
     lg_config_k: int = 12,

@@ -436,3 +436,20 @@ def approx_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_amount_quantiles_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate amount deciles per product category."""
     return profile.amount_deciles_by_category(read_feed(spark, data_dir))
+
+
+def delivery_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC delivery day: rows, distinct ids, repeats, late rows, missing times and worst delay."""
+    return profile.delivery_quality(read_feed(spark, data_dir))
+
+
+DELIVERY_QUALITY_SQL = """
+SELECT DATE '1970-01-01' + CAST(epoch_us(loaded_at) // 86400000000 AS INTEGER) AS day,
+       count(*) AS rows, count(DISTINCT transaction_id) AS distinct_ids,
+       count(*) - count(DISTINCT transaction_id) AS repeated_rows,
+       count(*) FILTER (WHERE epoch_us(loaded_at) - epoch_us(ts) > 86400000000) AS late_rows,
+       count(*) FILTER (WHERE ts IS NULL) AS missing_ts,
+       max(epoch_us(loaded_at) - epoch_us(ts)) / 3600000000.0 AS max_delay_hours
+FROM transaction_feed
+GROUP BY 1
+"""
