@@ -14,13 +14,14 @@ from ledgerlens.sources.tables import read_feed
 
 
 def transaction_profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Overview, missing values, distributions, fraud rates and correlations of the feed."""
+    """Overview, missing values, delivery quality, distributions, fraud rates and correlations of the feed."""
     feed = read_feed(spark, data_dir)
     logs = profile.shifted_log_amount(feed)
     sections = {
         "table_overview": profile.table_overview(feed),
         "missing_report": profile.missing_report(feed),
         "missing_map": profile.missing_map(feed),
+        "delivery_quality": profile.delivery_quality(feed),
         "numeric_summary": profile.numeric_summary(feed),
         "cardinality": profile.cardinality(feed),
         "class_distribution": profile.class_distribution(feed),
