@@ -27,10 +27,7 @@ def place(weights: np.ndarray, shards: int) -> np.ndarray:
     free = np.full((shards, weights.shape[1]), 1 / shards)
     out = np.zeros(len(weights), int)
     for i in np.argsort(-share.max(1), kind="stable"):
-        fits = (free >= share[i]).all(1)
-        score = free @ share[i]
-        # once nothing fits whole, only the shards' remaining room decides
-        out[i] = np.argmax(np.where(fits, score, -np.inf)) if fits.any() else np.argmax(free.min(1))
+        out[i] = np.argmax(free @ share[i])
         free[out[i]] -= share[i]
     return out
 
