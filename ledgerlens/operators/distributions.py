@@ -67,7 +67,8 @@ def box_stats(df: DataFrame, group_cols: Sequence[str], value: str) -> DataFrame
     whiskers are the most extreme observed values within 1.5 IQR of the
     quartiles, and ``outliers`` counts the values beyond them. The quartiles
     come from one grouped aggregation; the per-group fences (one row per group)
-    are then joined back for a second aggregation.
+    are then sent to all tasks for a second aggregation, so the groups should
+    be few, as for ``exact_quantiles``.
     """
     groups = list(group_cols)
     clean = df.select(*groups, clean_double(F.col(value).cast("double")).alias("_v")).where(
@@ -84,7 +85,7 @@ def box_stats(df: DataFrame, group_cols: Sequence[str], value: str) -> DataFrame
     fences = fences.withColumn("_lo_f", F.col("q1") - F.lit(1.5) * F.col("iqr")).withColumn(
         "_hi_f", F.col("q3") + F.lit(1.5) * F.col("iqr")
     )
-    joined = clean.join(fences.select(*groups, "_lo_f", "_hi_f"), groups)
+    joined = clean.join(F.broadcast(fences.select(*groups, "_lo_f", "_hi_f")), groups)
     whiskers = joined.groupBy(*groups).agg(
         F.min(F.when(F.col("_v") >= F.col("_lo_f"), F.col("_v"))).alias("lower_whisker"),
         F.max(F.when(F.col("_v") <= F.col("_hi_f"), F.col("_v"))).alias("upper_whisker"),
@@ -127,6 +128,8 @@ def kernel_density(df: DataFrame, group_cols: Sequence[str], value: str, points:
     Each task evaluates the kernel for its own values against the grid with
     NumPy and emits one partial sum per group and grid point, so only
     ``groups x points`` rows per task are shuffled, whatever the data size.
+    The statistics, one row per group, are sent to all tasks: use it for some
+    thousand groups at most.
     """
     groups = list(group_cols)
     group_key = F.to_json(F.struct(*[F.col(g) for g in groups])) if groups else F.lit("all")
@@ -144,8 +147,7 @@ def kernel_density(df: DataFrame, group_cols: Sequence[str], value: str, points:
         .where((F.col("_n") >= 2) & (F.col("_s") > 0))
         .withColumn("_h", F.col("_s") * F.pow(F.col("_n").cast("double"), F.lit(-0.2)))
     )
-    # One stats row per group; adaptive execution broadcasts it when it is small.
-    rows = clean.join(stats.select("_g", "_lo", "_hi", "_h"), "_g")
+    rows = clean.join(F.broadcast(stats.select("_g", "_lo", "_hi", "_h")), "_g")
     schema = T.StructType(
         [T.StructField("_g", T.StringType()), T.StructField("point", T.IntegerType()),
          T.StructField("_s", T.DoubleType())]
@@ -153,7 +155,7 @@ def kernel_density(df: DataFrame, group_cols: Sequence[str], value: str, points:
     partial = rows.select("_g", "_v", "_lo", "_hi", "_h").mapInPandas(_kde_partials(points), schema)
     sums = partial.groupBy("_g", "point").agg(F.sum("_s").alias("_sum"))
     norm = math.sqrt(2.0 * math.pi)
-    out = sums.join(stats, "_g").select(
+    out = sums.join(F.broadcast(stats), "_g").select(
         *groups,
         "point",
         (F.col("_lo") + (F.col("point") - F.lit(1)).cast("double") * (F.col("_hi") - F.col("_lo"))

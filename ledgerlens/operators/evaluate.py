@@ -38,7 +38,6 @@ def _hash_order(key: str, seed: int) -> Column:
 
 def stratified_split(
     df: DataFrame, label: str, key: str = "customer_id", test_fraction: float = 0.2, seed: int = 42,
-    strict: bool = True,
 ) -> DataFrame:
     """Adds ``split`` ('train' / 'test') with exact, repeatable per-class test sizes.
 
@@ -49,16 +48,13 @@ def stratified_split(
     train, and only the rows of the one bucket per class that straddles the
     cut are ranked.
 
-    A class with fewer than two members is an error; with ``strict=False`` it
-    stays wholly in train instead.
+    A class with fewer than two members is an error.
     """
     counts = {r[label]: r["n"] for r in df.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()}
     small = [c for c, k in counts.items() if k < 2]
-    if small and strict:
-        raise ValueError(f"classes with fewer than two members cannot be split: {small}")
+    if small:
+        raise ValueError(f"classes with fewer than two members cannot be split; class sizes: {counts}")
     quotas = split_quotas(counts, test_fraction)
-    for c in small:
-        quotas[c] = 0
     h = _hash_order(key, seed)
     rows = df.withColumn("_h", h).withColumn("_b", F.conv(F.substring("_h", 1, 3), 16, 10).cast("int"))
     per_bucket = rows.groupBy(label, "_b").agg(F.count(F.lit(1)).alias("_nb"))

@@ -75,6 +75,9 @@ def make_classifier(model_type: str, total_weight: float, seed: int = 42):
     raise ValueError(f"unknown model type {model_type}")
 
 
+ROWS_PER_PART = 100_000
+
+
 def _prepared(df: DataFrame, features: Sequence[str], label: str, weights: DataFrame | None) -> DataFrame:
     assembled = VectorAssembler(inputCols=list(features), outputCol="_features", handleInvalid="error").transform(
         df.fillna(0.0, subset=list(features))
@@ -94,7 +97,11 @@ def fit_candidate(
     puts the fitted stages that produced them in front, for scoring raw rows.
     """
     weights = class_weights(train, label)
-    prepared = _prepared(train, features, label, weights).persist()
+    # Sampling in the forests follows the order of rows: equal rows in any order give one model.
+    columns = [*features, label]
+    parts = 1 + train.count() // ROWS_PER_PART
+    ordered = train.select(*columns).repartition(parts, *columns).sortWithinPartitions(*columns)
+    prepared = _prepared(ordered, features, label, weights).persist()
     try:
         total_weight = prepared.select(F.sum("_weight")).first()[0]
         clf = make_classifier(model_type, total_weight, seed).fit(prepared)
@@ -170,7 +177,7 @@ def compare_models(
     """Fit every candidate on the same split, save each model, and return one run record per candidate."""
     def run(model_type: str):
         run_id = uuid.uuid4().hex
-        started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        started = dt.datetime.now(dt.timezone.utc)
         model = fit_candidate(train, features, label, model_type, seed)
         path = f"{model_root.rstrip('/')}/{run_id}"
         save_pipeline(with_preprocessing(model, preprocessing), path)

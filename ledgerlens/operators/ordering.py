@@ -81,21 +81,19 @@ def exact_value_at_rank(df: DataFrame, value_col: str, rank: int, buckets: int =
 
 def exact_quantiles(
     df: DataFrame, group_cols: Sequence[str], value: str, quantiles: Sequence[float], buckets: int = 256,
-    accuracy: int = 10000, max_buffer: int = 1_000_000,
+    accuracy: int = 10000,
 ) -> DataFrame:
     """Exact quantiles with linear interpolation per group, without one task holding a whole group.
 
     For quantile q of a group of n non-null values, the result interpolates
     the values at 0-based ranks floor(q (n-1)) and ceil(q (n-1)), exactly as
-    Spark's ``percentile``. A distinct-count sketch per group decides how:
+    Spark's ``percentile``. Values are counted per distinct value (combined
+    map-side), each group's distinct values are cut into quantile buckets,
+    per-bucket counts locate the buckets that hold the wanted ranks, and only
+    those buckets are sorted.
 
-    * if every group has at most ``max_buffer`` distinct values (with a margin
-      for the sketch's error), Spark's one-pass ``percentile`` is used; its
-      buffer holds one entry per distinct value, so its size is bounded;
-    * otherwise values are counted per distinct value (combined map-side),
-      each group's distinct values are cut into quantile buckets, per-bucket
-      counts locate the buckets that hold the wanted ranks, and only those
-      buckets are sorted.
+    Tables with one row per group and bucket are sent to all tasks, so the
+    groups should be few: categories or clusters (some thousands), not customers.
 
     Returns ``group_cols..., n, _q`` with ``_q`` an array aligned with ``quantiles``.
     """
@@ -104,15 +102,6 @@ def exact_quantiles(
     groups = list(group_cols) or ["_all"]
     source = df if group_cols else df.withColumn("_all", F.lit(0))
     clean = source.select(*groups, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    widest = (
-        clean.groupBy(*groups).agg(F.approx_count_distinct("_v", 0.05).alias("_d")).agg(F.max("_d")).first()[0]
-        or 0
-    )
-    if widest * 1.25 <= max_buffer:
-        out = clean.groupBy(*groups).agg(
-            F.count(F.lit(1)).alias("n"), F.percentile("_v", [float(q) for q in quantiles]).alias("_q")
-        )
-        return out if group_cols else out.drop("_all")
     checkpoint_dir(df.sparkSession)
     # Several passes read the distinct-value counts: a reliable checkpoint computes them once.
     counts = clean.groupBy(*groups, "_v").agg(F.count(F.lit(1)).alias("_c")).checkpoint()
@@ -120,7 +109,7 @@ def exact_quantiles(
     per_group = counts.groupBy(*groups).agg(
         F.sum("_c").alias("n"), F.percentile_approx("_v", probs, accuracy).alias("_splits")
     )
-    bucketed = counts.join(per_group.select(*groups, "_splits"), groups).select(
+    bucketed = counts.join(F.broadcast(per_group.select(*groups, "_splits")), groups).select(
         *groups, "_v", "_c", F.size(F.filter("_splits", lambda s: s < F.col("_v"))).alias("_b")
     )
     totals = bucketed.groupBy(*groups, "_b").agg(F.sum("_c").alias("_bc"))

@@ -203,8 +203,16 @@ class OneHotModel(Model, _Persistable):
         self._set(**self._input_kwargs)
 
     def output_columns(self) -> list[str]:
-        c = self.getOrDefault("inputCol")
-        return [f"{c}_{v}" for v in self.getOrDefault("categories")]
+        """Column names; of names that differ only in case, all but the first get a number."""
+        names, used = [], set()
+        for v in self.getOrDefault("categories"):
+            name = base = f"{self.getOrDefault('inputCol')}_{v}"
+            number = 2
+            while name.lower() in used:
+                name, number = f"{base}_{number}", number + 1
+            used.add(name.lower())
+            names.append(name)
+        return names
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         c = self.getOrDefault("inputCol")
@@ -219,19 +227,18 @@ class OneHotModel(Model, _Persistable):
 class OneHotEncoderStage(Estimator, _Persistable):
     """Fits the sorted distinct non-null values of a column, or takes a fixed category list.
 
-    ``maxCategories`` guards against encoding an identifier by mistake: fitting
-    fails rather than creating that many columns.
+    The values are brought to the driver and become columns, so the column should be a category
+    and not an identifier. They are compared exactly: ``App`` and ``app`` are two categories.
     """
 
     inputCol = OneHotModel.inputCol
     categories = Param(Params._dummy(), "categories", "fixed categories; empty to fit", TypeConverters.toListString)
-    maxCategories = Param(Params._dummy(), "maxCategories", "most categories fitted", TypeConverters.toInt)
     dropInput = OneHotModel.dropInput
 
     @keyword_only
-    def __init__(self, inputCol=None, categories=None, maxCategories=1000, dropInput=True):
+    def __init__(self, inputCol=None, categories=None, dropInput=True):
         super().__init__()
-        self._setDefault(categories=[], maxCategories=1000, dropInput=True)
+        self._setDefault(categories=[], dropInput=True)
         self._set(**self._input_kwargs)
 
     def _fit(self, dataset: DataFrame) -> OneHotModel:
@@ -240,17 +247,8 @@ class OneHotEncoderStage(Estimator, _Persistable):
         if fixed:
             cats = list(fixed)
         else:
-            limit = self.getOrDefault("maxCategories")
-            found = (
-                dataset.where(F.col(c).isNotNull()).select(F.col(c).cast("string").alias("v")).distinct()
-                .orderBy("v").limit(limit + 1).collect()
-            )
-            if len(found) > limit:
-                raise ValueError(f"{c} has more than {limit} distinct values; refusing to one-hot encode it")
-            cats = [r["v"] for r in found]
-            names = [f"{c}_{v}".lower() for v in cats]
-            if len(set(names)) != len(names):
-                raise ValueError(f"one-hot column names of {c} collide when case is ignored")
+            values = dataset.where(F.col(c).isNotNull()).select(F.col(c).cast("string").alias("v")).distinct()
+            cats = [r["v"] for r in values.orderBy("v").collect()]
         return OneHotModel(inputCol=c, categories=cats, dropInput=self.getOrDefault("dropInput"))
 
 

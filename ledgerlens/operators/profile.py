@@ -299,6 +299,15 @@ def fraud_rate_by_category(
     return agg.withColumn("rank", F.row_number().over(order).cast("int"))
 
 
+def fraud_rate_by_value(df: DataFrame, column: str, label: str = "fraud_result") -> DataFrame:
+    """Rows, labelled rows and fraud rate per non-null value of one column, ranked highest rate first."""
+    agg = df.where(F.col(column).isNotNull()).groupBy(column).agg(
+        F.count(F.lit(1)).alias("rows"), F.count(label).alias("labelled"), F.avg(label).alias("fraud_rate"))
+    # one row per value reaches this window
+    order = Window.orderBy(F.col("fraud_rate").desc_nulls_last(), F.col(column))
+    return agg.withColumn("rank", F.row_number().over(order).cast("int"))
+
+
 def _time_buckets(ts: str) -> list[Column]:
     hour = utc_hour(ts)
     weekday = utc_weekday(ts)

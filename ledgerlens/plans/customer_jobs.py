@@ -82,7 +82,9 @@ def ingest_landing(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataF
     classified = landing.classify_landing_lines(read_table(spark, data_dir, "landing_lines"))
     path = new_version_path(spark, "landing_ingest")
     classified.where("outcome != 'skipped'").write.mode("errorifexists").partitionBy("outcome").parquet(path)
-    written = spark.read.parquet(path)
+    # with an explicit schema, as nothing is written if the files hold only headers
+    kept = [f for f in classified.schema if f.name != "outcome"]
+    written = spark.read.schema(T.StructType([*kept, classified.schema["outcome"]])).parquet(path)
     accepted = landing.accepted_rows(written)
     rejected = landing.rejected_rows(written)
     write_table(spark, landing.reject_counts(rejected), "landing_reject_counts")
@@ -118,17 +120,12 @@ def upsert_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_fingerprint(spark: SparkSession, df: DataFrame) -> str:
     """A short hash of the files behind a table (path, length, modification time).
 
-    Listing file metadata is cheap; it tells whether tables derived from the
-    feed are still current without reading any rows.
+    It tells whether tables derived from the feed are still current. No column
+    of the feed is read, and the files are compared by Spark's tasks.
     """
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    parts = []
-    for f in sorted(df.inputFiles()):
-        path = jvm.org.apache.hadoop.fs.Path(f)
-        status = path.getFileSystem(conf).getFileStatus(path)
-        parts.append(f"{f}|{status.getLen()}|{status.getModificationTime()}")
-    return hashlib.sha256("\n".join(parts).encode()).hexdigest()[:16]
+    files = df.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    state = files.agg(F.count("*"), F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)"))).first()
+    return hashlib.sha256(repr(tuple(state)).encode()).hexdigest()[:16]
 
 
 def refresh_customer_features(spark: SparkSession, data_dir: str) -> DataFrame:

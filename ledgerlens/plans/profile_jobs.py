@@ -283,6 +283,18 @@ FRAUD_RATE_BY_PROVIDER_PRODUCT_SQL = FRAUD_RATE_BY_CATEGORY_SQL.replace(
 )
 
 
+def fraud_rate_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fraud rate per country code, ranked highest first."""
+    return profile.fraud_rate_by_value(read_feed(spark, data_dir), "country_code")
+
+
+FRAUD_RATE_BY_COUNTRY_SQL = """
+SELECT country_code, count(*) AS rows, count(fraud_result) AS labelled, avg(fraud_result) AS fraud_rate,
+  CAST(row_number() OVER (ORDER BY avg(fraud_result) DESC NULLS LAST, country_code) AS INTEGER) AS rank
+FROM transaction_feed WHERE country_code IS NOT NULL GROUP BY country_code
+"""
+
+
 def volume_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts by UTC hour and weekday."""
     return profile.volume_by_time(read_feed(spark, data_dir))

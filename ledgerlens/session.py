@@ -10,7 +10,6 @@ error rather than writing to a machine-local path.
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -63,23 +62,3 @@ def model_dir(spark: SparkSession, name: str) -> str:
 def stream_dir(spark: SparkSession, name: str) -> str:
     """Location of a stream's checkpoint inside the warehouse."""
     return f"{warehouse(spark)}/streams/{name}"
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so a path can be checked with ``os``."""
-    return path[5:] if path.startswith("file:") else path
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """True if ``path`` exists, on any Hadoop file system."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
-
-
-def ensure_dir(path: str) -> None:
-    """Create a local folder if needed (used only for local paths)."""
-    p = local_path(path)
-    if "://" not in p:
-        os.makedirs(p, exist_ok=True)

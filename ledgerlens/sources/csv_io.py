@@ -12,12 +12,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Quoted cells may hold line breaks. An unquoted empty cell is read as the null value, which no
+# cell holds, and so differs from "".
+READ_OPTIONS = {"header": True, "escape": '"', "multiLine": True, "nullValue": "\u0000null", "emptyValue": ""}
+
 MISSING_TOKENS = ["NA", "N/A", "NaN", "null", "None", ""]
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write a CSV folder with one header line per file, replacing earlier output; nulls as empty cells."""
-    df.write.mode("overwrite").option("header", True).option("nullValue", "").option("escape", '"').csv(path)
+    """Write a CSV folder with one header line per file, replacing earlier output.
+
+    Nulls become empty cells and empty texts ``""``; white space is kept.
+    """
+    (
+        df.write.mode("overwrite").options(header=True, nullValue="", emptyValue='""', escape='"')
+        .options(ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(path)
+    )
 
 
 def read_csv_by_header(
@@ -30,18 +40,8 @@ def read_csv_by_header(
     schema the column types are inferred from the data (one extra pass).
     """
     if schema is None:
-        inferred = (
-            spark.read.option("header", True).option("inferSchema", True).option("escape", '"')
-            .option("nullValue", "").csv(path)
-        )
-        schema = inferred.schema
-    text = (
-        spark.read.option("header", True)
-        .option("inferSchema", False)
-        .option("escape", '"')
-        .option("nullValue", "")
-        .csv(path)
-    )
+        schema = spark.read.options(inferSchema=True, **READ_OPTIONS).csv(path).schema
+    text = spark.read.options(inferSchema=False, **READ_OPTIONS).csv(path)
     missing = [f.name for f in schema.fields if f.name not in text.columns]
     if missing:
         raise ValueError(f"CSV header lacks columns: {missing}")

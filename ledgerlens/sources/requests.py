@@ -35,10 +35,13 @@ NUMBER_RE = r"^\s*([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?)\s*$"
 def validate_requests(requests: DataFrame, body: str = "body", keep: tuple[str, ...] = ("request_id", "received_at")) -> DataFrame:
     """One row per request: ``accepted``, ``reason`` and the ten doubles (null when rejected)."""
     raw_names = [f"_raw{i}" for i in range(len(REQUEST_FIELDS))]
+    # Inside brackets, text after the object or single quotes make the whole invalid or a longer list.
+    listed = F.try_parse_json(F.concat(F.lit("["), F.col(body), F.lit("]")))
+    single = F.try_variant_get(listed, "$[0]", "variant").isNotNull() & F.try_variant_get(listed, "$[1]", "variant").isNull()
     parsed = requests.select(
         *keep,
         F.col(body).alias("_body"),
-        F.json_object_keys(F.col(body)).alias("_keys"),
+        F.when(single, F.json_object_keys(F.col(body))).alias("_keys"),
         F.json_tuple(F.col(body), *REQUEST_FIELDS).alias(*raw_names),
     )
     parsed = materialize_columns(parsed)

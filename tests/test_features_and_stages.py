@@ -23,42 +23,35 @@ TX_SCHEMA = "transaction_id string, customer_id string, ts timestamp, value bigi
 
 
 @pytest.fixture()
-def five_transactions(spark):
+def purchases(spark):
+    at = lambda month, day, hour, minute: dt.datetime(2025, month, day, hour, minute)
     rows = [
-        ("T0", "C1", NOW - dt.timedelta(days=10), 100, "A", "Web"),
-        ("T1", "C2", NOW - dt.timedelta(days=5), 200, "B", "Mobile"),
-        ("T2", "C1", NOW - dt.timedelta(days=1), 50, "A", "Web"),
-        ("T3", "C3", NOW - dt.timedelta(days=20), 500, "C", "Mobile"),
-        ("T4", "C2", NOW - dt.timedelta(days=2), 150, "A", "Mobile"),
+        ("P1", "ann", at(3, 1, 8, 30), 40, "food", "ussd"),
+        ("P2", "ann", at(3, 4, 20, 15), 60, "rent", "ussd"),
+        ("P3", "ann", at(3, 6, 6, 0), 20, "food", "app"),
+        ("P4", "ben", at(3, 6, 22, 0), 900, "rent", "app"),
+        ("P5", "cat", at(2, 10, 23, 59), 7, "food", "web"),
+        ("P6", "cat", at(2, 11, 0, 1), 9, "toys", "web"),
     ]
     return spark.createDataFrame(rows, TX_SCHEMA)
 
 
-def test_feature_shape(five_transactions):
-    out = features.customer_features(five_transactions)
-    assert out.count() == 3
+def test_one_row_of_features_per_customer(purchases):
+    out = features.customer_features(purchases)
     assert out.columns == features.CUSTOMER_FEATURE_COLUMNS
-
-
-def test_recency(five_transactions):
-    got = {r["customer_id"]: r["recency"] for r in features.customer_features(five_transactions).collect()}
-    assert got["C1"] == 1
-    assert got["C3"] == 20
-
-
-def test_frequency_and_monetary(five_transactions):
-    got = {r["customer_id"]: r for r in features.customer_features(five_transactions).collect()}
-    assert (got["C1"]["frequency"], got["C1"]["monetary"]) == (2, 150)
-    assert (got["C2"]["frequency"], got["C2"]["monetary"]) == (2, 350)
-
-
-def test_other_feature_values(five_transactions):
-    got = {r["customer_id"]: r for r in features.customer_features(five_transactions).collect()}
-    assert got["C2"]["recency"] == 2
-    assert math.isclose(got["C1"]["std_transaction_value"], 35.355339, rel_tol=1e-6)
-    assert got["C3"]["std_transaction_value"] == 0.0
-    assert got["C2"]["num_unique_products"] == 2
-    assert got["C2"]["most_frequent_channel"] == "Mobile"
+    got = {r["customer_id"]: r.asDict() for r in out.collect()}
+    # the snapshot is one day after the last purchase: 7 March, 22:00
+    want = {
+        "ann": (1, 3, 120, 40.0, 20.0, 2, "ussd"),
+        "ben": (1, 1, 900, 900.0, 0.0, 1, "app"),
+        "cat": (24, 2, 16, 8.0, math.sqrt(2), 2, "web"),
+    }
+    names = ["recency", "frequency", "monetary", "avg_transaction_value", "std_transaction_value",
+             "num_unique_products", "most_frequent_channel"]
+    assert got.keys() == want.keys()
+    for customer, values in want.items():
+        for name, value in zip(names, values):
+            assert got[customer][name] == (pytest.approx(value) if isinstance(value, float) else value), (customer, name)
 
 
 def test_recency_counts_whole_24_hour_periods(spark):
@@ -238,7 +231,7 @@ def test_csv_read_binds_by_header_and_infers(spark, tmp_path):
     assert dict(inferred.dtypes)["n"] == "int"
 
 
-def test_bucketed_exact_quantiles_equal_one_pass_percentile(spark):
+def test_exact_quantiles_equal_the_one_pass_percentile(spark):
     import random
 
     from ledgerlens.operators.ordering import exact_quantiles
@@ -248,10 +241,74 @@ def test_bucketed_exact_quantiles_equal_one_pass_percentile(spark):
     rows += [("c", 7.0), ("d", 1.0), ("d", 2.0), ("d", 3.0), ("d", 10.0), ("d", None)]
     df = spark.createDataFrame(rows, "g string, v double")
     qs = [0.1, 0.25, 0.5, 0.75, 0.9]
-    bucketed = {r["g"]: (r["n"], r["_q"]) for r in exact_quantiles(df, ["g"], "v", qs, buckets=8, max_buffer=1).collect()}
-    one_pass = {r["g"]: (r["n"], r["_q"]) for r in exact_quantiles(df, ["g"], "v", qs).collect()}
-    assert bucketed == one_pass
-    assert bucketed["d"][0] == 4 and bucketed["d"][1] == pytest.approx([1.3, 1.75, 2.5, 4.75, 7.9])
+    got = {r["g"]: (r["n"], r["_q"]) for r in exact_quantiles(df, ["g"], "v", qs, buckets=8).collect()}
+    one_pass = df.where("v IS NOT NULL").groupBy("g").agg(F.count("v").alias("n"), F.percentile("v", qs).alias("q"))
+    for row in one_pass.collect():
+        assert got[row["g"]][0] == row["n"] and got[row["g"]][1] == pytest.approx(row["q"])
+
+
+def test_one_hot_tells_categories_apart_that_differ_in_case(spark):
+    df = spark.createDataFrame([("App",), ("app",), (None,)], "c string")
+    model = OneHotEncoderStage(inputCol="c").fit(df)
+    assert model.getOrDefault("categories") == ["App", "app"]
+    rows = model.transform(df).collect()
+    assert [tuple(r) for r in rows] == [(1.0, 0.0), (0.0, 1.0), (0.0, 0.0)]
+
+
+def test_split_needs_two_members_per_class(spark):
+    df = spark.createDataFrame([(str(i), int(i == 0)) for i in range(10)], "customer_id string, y int")
+    with pytest.raises(ValueError, match="fewer than two"):
+        evaluate.stratified_split(df, "y")
+
+
+def test_csv_round_trip_keeps_every_character(spark, tmp_path):
+    from ledgerlens.sources import csv_io
+
+    texts = [" lead", "trail ", "", None, 'say "hi"', "back\\slash", "two\nlines", "a,b", "\t"]
+    df = spark.createDataFrame(list(enumerate(texts)), "n int, t string")
+    csv_io.write_csv(df, str(tmp_path / "csv"))
+    back = csv_io.read_csv_by_header(spark, str(tmp_path / "csv"), df.schema)
+    assert dict(map(tuple, back.collect())) == dict(enumerate(texts))
+
+
+def test_forest_does_not_depend_on_row_order(spark):
+    import random
+
+    from ledgerlens.operators import models
+
+    rng = random.Random(3)
+    rows = [(rng.random(), rng.random()) for _ in range(300)]
+    rows = [(a, b, int(a + b + rng.gauss(0, 0.2) > 1)) for a, b in rows]
+    frame = lambda r, n: spark.createDataFrame(r, "a double, b double, y int").repartition(n)
+    test = spark.createDataFrame(rows[:40], "a double, b double, y int")
+    scores = []
+    for order, parts in ((rows, 2), (rows[::-1], 5)):
+        model = models.fit_candidate(frame(order, parts), ["a", "b"], "y", "random_forest")
+        scores.append([r["probability"] for r in models.score(model, test, keep=["a"]).orderBy("a").collect()])
+    assert scores[0] == scores[1]
+
+
+def test_resumed_stages_belong_to_one_feed(spark, sf0001, sf001):
+    from ledgerlens.plans.customer_jobs import feed_fingerprint
+    from ledgerlens.sources.tables import read_feed
+
+    small, again, large = (feed_fingerprint(spark, read_feed(spark, d)) for d in (sf0001, sf0001, sf001))
+    assert small == again != large
+
+
+def test_registering_keeps_other_experiments(spark):
+    from ledgerlens.plans import model_jobs
+    from ledgerlens.plans.io import read_written
+
+    runs = lambda name, path: spark.createDataFrame(
+        [("r-" + name, name, NOW, "logistic_regression", 1.0, 1.0, 1.0, 1.0, 0.9, path)],
+        "run_id string, experiment string, started_at timestamp, model_type string, accuracy double, precision double, "
+        "recall double, f1_score double, roc_auc double, model_path string")
+    model_jobs.register_best(spark, runs("keep-a", "one"))
+    model_jobs.register_best(spark, runs("keep-b", "two"))
+    model_jobs.register_best(spark, runs("keep-a", "three"))
+    found = {r["experiment"]: r["model_path"] for r in read_written(spark, model_jobs.REGISTRY).collect()}
+    assert found["keep-a"] == "three" and found["keep-b"] == "two"
 
 
 def test_kmeans_needs_enough_customers(spark):

@@ -205,3 +205,30 @@ def test_request_examples(spark):
     assert got[2]["reason"] == "missing:recency"
     assert got[3]["reason"] == "malformed_json"
     assert got[4]["reason"] == "malformed_json"
+
+
+def test_landing_file_with_a_header_only(spark, tmp_path):
+    from ledgerlens.plans import customer_jobs
+
+    rows = [("empty.csv", 1, ",".join(landing.HEADER_NAMES))]
+    spark.createDataFrame(rows, "file_name string, line_no long, line string").write.parquet(str(tmp_path / "landing_lines.parquet"))
+    accepted, rejected = customer_jobs.ingest_landing(spark, str(tmp_path))
+    assert accepted.count() == rejected.count() == 0
+
+
+def test_landing_line_with_very_many_fields_is_rejected(spark):
+    rows = [("f.csv", 1, ",".join(landing.HEADER_NAMES)), ("f.csv", 2, "," * 30_000)]
+    lines = spark.createDataFrame(rows, "file_name string, line_no long, line string")
+    got = {r["line_no"]: (r["outcome"], r["reason"]) for r in landing.classify_landing_lines(lines).collect()}
+    few = spark.createDataFrame([rows[0], ("f.csv", 2, "," * 20)], "file_name string, line_no long, line string")
+    want = {r["line_no"]: (r["outcome"], r["reason"]) for r in landing.classify_landing_lines(few).collect()}
+    assert got == want and got[2][0] == "rejected"
+
+
+def test_bodies_must_hold_one_json_object_only(spark):
+    # request bodies made up for this test
+    good = json.dumps({name: 1 for name in requests.REQUEST_FIELDS})
+    bodies = [good, good + " text", good + good, good + "," + good, good.replace('"', "'"), "[" + good + "]", "1", ""]
+    df = spark.createDataFrame([(i, None, b) for i, b in enumerate(bodies)], "request_id long, received_at timestamp, body string")
+    got = {r["request_id"]: r["reason"] for r in requests.validate_requests(df).collect()}
+    assert got == {0: None} | {i: "malformed_json" for i in range(1, len(bodies))}
