@@ -2,8 +2,8 @@
 
 Both operations are one ``groupBy(transaction_id)`` with ``max_by``: the
 aggregate keeps only the winning row per key and is combined map-side, so
-there is no sort and no window, and exact re-deliveries collapse before the
-shuffle.
+exact re-deliveries collapse before the shuffle. Spark sorts by the key for
+this, as the rows it keeps are structs.
 """
 
 from __future__ import annotations
