@@ -165,7 +165,7 @@ def _only(docs: DataFrame, ids: DataFrame) -> DataFrame:
     first, so that the texts of most other documents are never shuffled.
     """
     place = F.xxhash64("doc_id").bitwiseAND((1 << FILTER_BITS) - 1)
-    cell, bit = F.shiftright(place, 6), F.expr(f"shiftleft(1L, cast(xxhash64(doc_id) & 63 as int))")
+    cell, bit = F.shiftright(place, 6), F.expr("shiftleft(1L, cast(xxhash64(doc_id) & 63 as int))")
     bits = ids.select(cell.alias("cell"), bit.alias("bit")).groupBy("cell").agg(F.bit_or("bit").alias("bits"))
     hit = docs.join(F.broadcast(bits), (cell == bits.cell) & (bit.bitwiseAND(bits.bits) != 0)).select(docs["*"])
     return hit.join(ids, "doc_id")
