@@ -181,7 +181,8 @@ def compare_models(
         model = fit_candidate(train, features, label, model_type, seed)
         path = f"{model_root.rstrip('/')}/{run_id}"
         save_pipeline(with_preprocessing(model, preprocessing), path)
-        m = evaluate(model, test, label).first()
+        # As scoring will see it: a loaded model, unlike a fitted one, holds no reference to the session.
+        m = evaluate(classifier_part(load_pipeline(path)), test, label).first()
         return (run_id, experiment, started, model_type, m["accuracy"], m["precision"], m["recall"],
                 m["f1_score"], m["roc_auc"], path)
 
@@ -215,3 +216,20 @@ def best_runs(runs: DataFrame) -> DataFrame:
     others = [c for c in runs.columns if c != "experiment"]
     picked = runs.groupBy("experiment").agg(F.min_by(F.struct(*others), key).alias("_r"))
     return picked.select("experiment", *[F.col(f"_r.{c}").alias(c) for c in others])
+
+
+def risk_reasons(customers: DataFrame, coefficients: dict[str, float], most: int = 3) -> DataFrame:
+    """The features that raise each customer's log-odds most, compared with the average customer.
+
+    A feature contributes its coefficient times the distance of the customer's
+    value from the mean over all customers. Only contributions above 0 are
+    reasons; equal ones are ordered by feature name.
+    """
+    value = lambda f: F.coalesce(F.col(f), F.lit(0.0))
+    means = customers.agg(*[F.avg(value(f)).alias(f) for f in coefficients]).first()
+    lowered = F.array(*[
+        F.struct((F.lit(-c) * (value(f) - F.lit(means[f]))).alias("lowered"), F.lit(f).alias("feature"))
+        for f, c in coefficients.items()])
+    reasons = F.slice(F.array_sort(F.filter(lowered, lambda r: r["lowered"] < 0)), 1, most)
+    return customers.select("customer_id", F.posexplode(reasons).alias("before", "r")).select(
+        "customer_id", (F.col("before") + 1).alias("reason"), "r.feature", (-F.col("r.lowered")).alias("contribution"))

@@ -34,7 +34,8 @@ def customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(spark, feats, "customer_features")
 
 
-def _features_sql(source: str) -> str:
+def features_sql(source: str) -> str:
+    """SQL for the behaviour features of every customer over the rows of ``source``."""
     return f"""
 WITH snap AS (SELECT max(epoch_us(ts)) + 86400000000 AS s FROM {source}),
 ch AS (
@@ -55,7 +56,7 @@ FROM agg CROSS JOIN snap LEFT JOIN ch ON ch.customer_id = agg.customer_id AND ch
 """
 
 
-CUSTOMER_FEATURES_SQL = _features_sql("transaction_feed")
+CUSTOMER_FEATURES_SQL = features_sql("transaction_feed")
 
 
 def rfm(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,11 @@
 """Current version of each transaction, and merging newer landing rows into it.
 
-Both operations are one ``groupBy(transaction_id)`` with ``max_by``: the
-aggregate keeps only the winning row per key and is combined map-side, so
-exact re-deliveries collapse before the shuffle. Spark sorts by the key for
-this, as the rows it keeps are structs.
+The current version is one ``groupBy(transaction_id)``: the aggregate keeps only
+the winning row per key and is combined map-side, so exact re-deliveries
+collapse before the shuffle. Spark sorts by the key for this, as the rows it
+keeps are structs. A merge reduces only the landing rows in this way. The
+current table passes by their ids, without a shuffle while those ids are few
+enough to be sent to every task.
 """
 
 from __future__ import annotations
@@ -38,18 +40,9 @@ def upsert_transactions(current: DataFrame, landing: DataFrame, key: str = "tran
     table.
     """
     others = [c for c in TRANSACTION_COLUMNS if c != key]
-    table_rows = current.select(
-        key,
-        F.struct(F.lit(0).alias("rank"), F.lit(None).cast("string").alias("file_name"),
-                 F.lit(None).cast("bigint").alias("line_no")).alias("_order"),
-        F.struct(*[F.col(c) for c in others], F.lit("table").alias("source")).alias("_row"),
-    )
-    landing_rows = landing.where(F.col(key).isNotNull()).select(
-        key,
-        F.struct(F.lit(1).alias("rank"), F.col("file_name"), F.col("line_no")).alias("_order"),
-        F.struct(*[F.col(c) for c in others], F.lit("landing").alias("source")).alias("_row"),
-    )
-    merged = table_rows.unionByName(landing_rows).groupBy(key).agg(
-        F.max_by(F.col("_row"), F.col("_order")).alias("_row")
-    )
-    return merged.select(key, *[F.col(f"_row.{c}").alias(c) for c in others], F.col("_row.source").alias("source"))
+    newest = landing.where(F.col(key).isNotNull()).groupBy(key).agg(
+        F.max_by(F.struct(*others), F.struct("file_name", "line_no")).alias("_row")
+    ).select(key, "_row.*")
+    kept = current.join(newest.select(key), key, "left_anti")
+    return kept.select(*TRANSACTION_COLUMNS, F.lit("table").alias("source")).unionByName(
+        newest.withColumn("source", F.lit("landing")))
