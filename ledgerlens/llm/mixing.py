@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from ledgerlens.llm.storage import staged
 
 BUCKET_BITS = 12
+SPREAD = 64
 LEVELS = 4
 
 
@@ -54,6 +55,17 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], most_repeats: int
         "source", "source_size", F.least("limit", F.col("weight") * F.col("level")).alias("target"))
 
 
+def _with_source(rows: DataFrame, plan: DataFrame, how: str = "inner") -> DataFrame:
+    """``rows`` (source, place, ...) with the row of ``plan`` for their source, named ``of`` there.
+
+    The plan is repeated for ``SPREAD`` parts of each source, so that a large source is dealt over
+    as many tasks.
+    """
+    parts = plan.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    same = F.col("source").eqNullSafe(F.col("of")) & (F.pmod("place", F.lit(SPREAD)) == F.col("part"))
+    return rows.join(parts, same, how).drop("part")
+
+
 def _thresholds(sizes: DataFrame, budgets: DataFrame) -> DataFrame:
     """(source, threshold, left) for ``budgets`` (source, budget).
 
@@ -73,7 +85,7 @@ def _thresholds(sizes: DataFrame, budgets: DataFrame) -> DataFrame:
         open_ = staged(edge.select(
             "source", (F.col("budget") - F.col("upto") + F.col("tokens")).alias("budget"), F.col("bucket").alias("low")), "thresholds")
         inner = open_.select(F.col("source").alias("of"), "low")
-        rest = rest.join(inner, F.col("source").eqNullSafe(F.col("of")) & (bucket == F.col("low"))).select("source", "place", "size")
+        rest = _with_source(rest, inner).where(bucket == F.col("low")).select("source", "place", "size")
     # a last bucket is 2^15 places wide and so holds one document, or a few
     last = rest.groupBy("source", "place").agg(F.sum("size").alias("tokens"))
     upto = F.sum("tokens").over(Window.partitionBy("source").orderBy("place"))
@@ -107,12 +119,12 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most_repe
     thresholds = _thresholds(sizes.where("size > 0"), budgets)
     plan = targets.join(thresholds.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")), "left").drop("of")
     plan = plan.withColumnRenamed("source", "of")
-    joined = sizes.join(plan, F.col("source").eqNullSafe(F.col("of")))
+    joined = _with_source(sizes, plan)
     below = F.col("place") < F.coalesce("threshold", F.lit(0))
     miss = F.abs(F.col("size") - F.col("left"))
     last = joined.where(~below & (F.col("size") > 0) & (miss < F.col("left"))).groupBy("of").agg(
         F.min(F.struct(miss.alias("miss"), "place"))["place"].alias("last"))
-    taken = joined.join(last.withColumnRenamed("of", "also"), F.col("of").eqNullSafe(F.col("also")), "left")
+    taken = _with_source(joined.drop("of"), last, "left")
     more = below | F.coalesce(F.col("place") == F.col("last"), F.lit(False))
     return taken.withColumn("copies", F.col("whole") + more.cast("long")).select(
         "doc_id", "size", "source_size", "target", "copies", (F.col("size") * F.col("copies")).alias("taken"))
