@@ -1,12 +1,18 @@
-"""Near-duplicate vectors by cosine similarity, found with a forest of random-projection trees.
+"""Near-duplicate vectors by cosine similarity, found with balls and random-projection trees.
 
-Each tree splits the vectors again and again at the median of their projection on a
+Where many vectors lie close together, any cut would part links. Such places are covered
+with balls as wide as a link. A vector belongs to the first ball that holds it. By the
+triangle inequality, all its links lead to vectors within twice the radius, and so each
+ball is compared with those, and no link of its vectors is missed.
+
+The vectors outside all balls go through trees. Each tree splits the vectors again and again at the median of their projection on a
 random direction. Vectors close to a cut go to both sides, so that close pairs are
-seldom parted, and many trees with other directions find the pairs that one tree
-misses. Vectors are compared only within leaves; a link needs the exact cosine.
+seldom parted, and trees with other directions find the pairs that one tree misses.
+Trees are added until pairs at the lowest cosine of a link meet as often as asked.
+Vectors are compared only within leaves; a link needs the exact cosine.
 
-The trees are fitted on a bounded sample of the vectors (``SAMPLE_ROWS``) and then
-applied to all. Leaves that are larger than a block are compared block by block.
+Balls and trees are fitted on a bounded sample of the vectors (``SAMPLE_ROWS``) and then
+applied to all. Leaves and balls that are larger than a block are compared block by block.
 Equal vectors are represented by one of them throughout.
 """
 
@@ -16,20 +22,49 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.components import connected_components, local_components
 from ledgerlens.llm.storage import staged
 from ledgerlens.llm.vectors import matrix, usable_vectors
 
-TREES = 10
+RECALL = 0.999
 LEAF_ROWS = 1024
 BLOCK_ROWS = 2048
+BLOCKS = 32
+BLOCK_BYTES = 1 << 24
 SAMPLE_ROWS = 20_000
 SPILL = 0.05
 
 
+def dense_balls(sample: np.ndarray, least: int, cosine: float) -> tuple[np.ndarray, np.ndarray]:
+    """Centres of balls that hold ``least`` or more vectors each, and which vectors are in none.
+
+    No vector outside the balls is linked to ``least`` or more others outside.
+    """
+    outside = np.ones(len(sample), bool)
+    counts = np.zeros(len(sample), np.int64)
+    for at in range(0, len(sample), 256):
+        counts[at : at + 256] = (sample[at : at + 256] @ sample.T >= cosine).sum(1)
+    centres = []
+    while len(sample) and counts[at := counts.argmax()] >= least:
+        centre, own = sample[at], outside & (sample @ sample[at] >= cosine)
+        counts[at] = own.sum() if outside[at] else 0
+        if counts[at] < least:
+            continue
+        while True:  # towards the middle of the group, as long as the ball then holds more of it
+            middle = sample[own].sum(0)
+            middle /= np.linalg.norm(middle) or 1.0
+            more = outside & (sample @ middle >= cosine)
+            if more.sum() <= own.sum():
+                break
+            centre, own = middle, more
+        centres.append(centre)
+        outside &= ~own
+    return np.array(centres).reshape(len(centres), sample.shape[1]), outside
+
+
 def grow_tree(sample: np.ndarray, least: int, rng: np.random.Generator) -> list[tuple]:
     """Splits (direction, low, high, left, right) from the root on; None stands for a leaf.
 
@@ -68,18 +103,49 @@ def leaves_of(tree: list[tuple], vectors: np.ndarray) -> tuple[np.ndarray, np.nd
     return np.concatenate(rows), np.concatenate(leaves)
 
 
-def _route(forest: list[list[tuple]], width: int):
-    firsts = np.cumsum([0, *map(len, forest)])
+def grow_forest(sample: np.ndarray, least: int, cosine: float, recall: float) -> list[list[tuple]]:
+    """Trees in which a share ``recall`` of pairs at just ``cosine`` meet in a leaf.
+
+    The share is measured on pairs of a sampled vector and a made one at that cosine from it.
+    """
+    side = np.random.default_rng(0).standard_normal(sample.shape)
+    side -= (side * sample).sum(1, keepdims=True) * sample
+    side /= np.maximum(np.linalg.norm(side, axis=1, keepdims=True), 1e-300)
+    partners = cosine * sample + np.sqrt(max(0.0, 1 - cosine**2)) * side
+    forest: list[list[tuple]] = []
+    parted = np.ones(len(sample), bool)
+    while not forest or parted.sum() > (1 - recall) * len(sample):
+        tree = grow_tree(sample, least, np.random.default_rng(len(forest)))
+        forest.append(tree)
+        (rows, leaves), (others, met) = leaves_of(tree, sample), leaves_of(tree, partners)
+        parted[rows[np.isin(rows * len(tree) + leaves, others * len(tree) + met)]] = False
+    return forest
+
+
+def _route(centres: np.ndarray, forest: list[list[tuple]], width: int, cosine: float):
+    """Add the leaves of each vector, or its ball, and the earlier balls that it may have links to."""
+    firsts = len(centres) + np.cumsum([0, *map(len, forest)])
+    reach = np.cos(min(np.pi, 2 * np.arccos(np.clip(cosine, -1, 1)))) - 1e-9
+
+    def lists(rows: np.ndarray, values: np.ndarray, n: int) -> pa.ListArray:
+        order = np.lexsort([values, rows])
+        ends = np.searchsorted(rows[order], np.arange(n + 1))
+        return pa.ListArray.from_arrays(ends.astype(np.int32), values[order].astype(np.int32))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [leaves_of(tree, matrix(batch["vector"], width)) for tree in forest]
-            rows = np.concatenate([r for r, _ in found])
-            leaves = np.concatenate([leaf + first for (_, leaf), first in zip(found, firsts)])
-            order = np.lexsort([leaves, rows])
-            ends = np.searchsorted(rows[order], np.arange(batch.num_rows + 1))
-            lists = pa.ListArray.from_arrays(ends.astype(np.int32), leaves[order].astype(np.int32))
-            yield pa.record_batch({**{n: batch[n] for n in ("id", "copies", "vector")}, "leaves": lists})
+            vectors = matrix(batch["vector"], width)
+            along = vectors @ centres.T
+            # the last column stands for no ball
+            ball = np.column_stack([along >= cosine, np.ones(len(along), bool)]).argmax(1)
+            held, rest = np.flatnonzero(ball < len(centres)), np.flatnonzero(ball == len(centres))
+            found = [leaves_of(tree, vectors[rest]) for tree in forest]
+            rows = np.concatenate([held, *(rest[r] for r, _ in found)])
+            leaves = np.concatenate([ball[held], *(leaf + first for (_, leaf), first in zip(found, firsts))])
+            near = np.nonzero((along >= reach) & (np.arange(len(centres)) < ball[:, None]))
+            yield pa.record_batch({
+                **{n: batch[n] for n in ("id", "copies", "vector")},
+                "leaves": lists(rows, leaves, len(vectors)), "beside": lists(*near, len(vectors))})
 
     return run
 
@@ -99,26 +165,28 @@ def _compare(width: int, cosine: float):
         leaves[np.arange(leaves.shape[1]) < lengths[:, None]] = lists.flatten().to_numpy()
         links = np.zeros(len(ids), np.int64)
         left, right = np.flatnonzero(block == first), np.flatnonzero(block == second)
-        found_a, found_b = [], []
-        for at in range(0, len(left), 256):
-            some = left[at : at + 256]
-            a, b = np.nonzero(vectors[some] @ vectors[right].T >= cosine)
-            a, b = some[a], right[b]
+        low = every = np.arange(len(ids))
+        step = max(1, (1 << 20) // max(1, len(right)))
+        for at in range(0, len(left), step):
+            some = left[at : at + step]
+            near = vectors[some] @ vectors[right].T >= cosine
             if first == second:
-                a, b = a[a < b], b[a < b]
-            found_a.append(a)
-            found_b.append(b)
+                near &= some[:, None] < right
+            # links within what is joined already add nothing to the components
+            a, b = np.nonzero(near & (low[some][:, None] != low[right]))
+            if len(a):
+                low = local_components(len(ids), np.concatenate([every, some[a]]), np.concatenate([low, right[b]]))
             # a pair that meets in several leaves counts in the smallest of them
-            own = np.ones(len(a), bool)
-            for i in range(leaves.shape[1]):
-                mine = leaves[a, i]
-                earlier = (mine >= 0) & (mine < leaf)
-                own[earlier] &= ~(leaves[b[earlier]] == mine[earlier, None]).any(1)
-            np.add.at(links, a[own], copies[b[own]])
-            np.add.at(links, b[own], copies[a[own]])
-        if not found_a:
-            return pa.table({"id": ids[:0], "links": links[:0], "low": ids[:0]})
-        low = local_components(len(ids), np.concatenate(found_a), np.concatenate(found_b))
+            if leaves.shape[1] > 1:
+                a, b = np.nonzero(near)
+                for i in range(leaves.shape[1]):
+                    mine = leaves[some[a], i]
+                    earlier = np.flatnonzero((mine >= 0) & (mine < leaf))
+                    again = earlier[(leaves[right[b[earlier]]] == mine[earlier, None]).any(1)]
+                    near[a[again], b[again]] = False
+            counted = near.astype(np.float64)
+            links[some] += (counted @ copies[right]).astype(np.int64)
+            links[right] += (copies[some] @ counted).astype(np.int64)
         least = np.full(len(ids), np.iinfo(np.int64).max)
         np.minimum.at(least, low, ids)
         keep = (links > 0) | (least[low] != ids)
@@ -128,14 +196,15 @@ def _compare(width: int, cosine: float):
 
 
 def near_duplicates(
-    vectors: DataFrame, cosine: float = 0.9, trees: int = TREES,
+    vectors: DataFrame, cosine: float = 0.9, recall: float = RECALL,
     id_column: str = "vec_id", vector_column: str = "embedding",
 ) -> DataFrame:
     """Link vectors with a cosine of ``cosine`` or more and group them.
 
     Returns one row per row of ``vectors``: the id, n_links (other vectors linked directly),
     component_id (the smallest id reachable by links) and kept (true for that vector). No pair
-    below ``cosine`` is linked; a few pairs just above it may be missed, fewer with more trees.
+    below ``cosine`` is linked. All links of vectors in dense places are found; of the other pairs at
+    just ``cosine``, a share of about ``recall`` is, and more of the closer ones.
     Vectors that are null, zero, or hold a null, NaN or infinite component are linked with nothing.
     """
     clean, _, width = usable_vectors(vectors, id_column, vector_column)
@@ -151,19 +220,33 @@ def near_duplicates(
     sample = sample.toArrow().sort_by("id").combine_chunks()
     points = matrix(sample["vector"].chunk(0), width) if sample.num_rows else np.zeros((0, width))
     least = max(16, int(LEAF_ROWS * share))
-    forest = [grow_tree(points, least, np.random.default_rng(seed)) for seed in range(trees)]
+    # a group that fills half a leaf would be cut by most further splits
+    centres, outside = dense_balls(points, least // 2, cosine)
+    forest = grow_forest(points[outside], least, cosine, recall)
 
     placed = staged(distinct.select("id", "copies", "vector").mapInArrow(
-        _route(forest, width), "id long, copies long, vector array<double>, leaves array<int>"), "leaves")
-    spread = placed.withColumn("leaf", F.explode("leaves"))
-    blocks = spread.groupBy("leaf").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("blocks"))
-    block = F.pmod(F.xxhash64("id"), F.col("blocks"))
+        _route(centres, forest, width, cosine),
+        "id long, copies long, vector array<double>, leaves array<int>, beside array<int>"), "leaves")
+    inside = placed.withColumns({"leaf": F.explode("leaves"), "inside": F.lit(True)})
+    spread = inside.unionByName(placed.withColumns({"leaf": F.explode("beside"), "inside": F.lit(False)})).drop("beside")
+
+    def blocks_of(rows: Column) -> Column:
+        """Up to ``BLOCKS`` blocks of ``BLOCK_ROWS`` rows; then blocks grow, up to ``BLOCK_BYTES``."""
+        return F.ceil(F.greatest(F.least(rows / BLOCK_ROWS, F.lit(BLOCKS)), rows * (8 * width / BLOCK_BYTES)))
+
+    blocks = spread.groupBy("leaf").agg(
+        blocks_of(F.count_if("inside")).alias("blocks"), blocks_of(F.count_if(~F.col("inside"))).alias("outer")
+    ).where("blocks > 0")
+    # rows inside meet all blocks, those beside only the blocks inside
+    place = F.xxhash64("id")
+    block = F.when(F.col("inside"), F.pmod(place, "blocks")).otherwise(F.col("blocks") + F.pmod(place, F.greatest("outer", F.lit(1))))
+    last = F.col("blocks") + F.when(F.col("inside"), F.col("outer")).otherwise(F.lit(0)) - 1
     pairs = (
         spread.join(F.broadcast(blocks), "leaf")  # at most two rows for each row of the sample and tree
         .withColumn("block", block)
-        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), last)))
         .withColumns({"first": F.least("block", "other"), "second": F.greatest("block", "other")})
-        .drop("blocks", "other")
+        .drop("blocks", "outer", "inside", "other")
     )
     found = staged(pairs.groupBy("leaf", "first", "second").applyInArrow(
         _compare(width, cosine), "id long, links long, low long"), "vector-links")

@@ -70,6 +70,35 @@ def test_near_vectors_find_groups(spark, monkeypatch):
     assert all((got[i]["n_links"], got[i]["component_id"], got[i]["kept"]) == (0, i, True) for i, _ in unusable)
 
 
+def test_near_vectors_keep_the_links_of_a_large_group(spark, monkeypatch):
+    for name, value in (("LEAF_ROWS", 64), ("BLOCK_ROWS", 100)):
+        monkeypatch.setattr(near_vectors, name, value)
+    rng = np.random.default_rng(4)
+    group = rng.normal(size=64) + rng.normal(scale=0.29, size=(1000, 64))  # mean cosine about 0.92
+    vectors = np.concatenate([group, rng.normal(size=(2000, 64))])
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    linked = units @ units.T >= 0.9
+    np.fill_diagonal(linked, False)
+    got = {r["vec_id"]: r for r in near_vectors.near_duplicates(frame(spark, [(i, v.tolist()) for i, v in enumerate(vectors)])).collect()}
+    assert [got[i]["n_links"] for i in range(3000)] == linked.sum(1).tolist()
+    assert [got[i]["component_id"] for i in range(3000)] == [0] * 1000 + list(range(1000, 3000))
+
+
+def test_pairs_at_the_threshold_meet_in_deep_trees():
+    rng = np.random.default_rng(5)
+    points = rng.normal(size=(8000, 64))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    forest = near_vectors.grow_forest(points, 16, 0.9, 0.999)
+    side = rng.normal(size=points.shape)
+    side -= (side * points).sum(1, keepdims=True) * points
+    others = 0.9 * points + np.sqrt(0.19) * side / np.linalg.norm(side, axis=1, keepdims=True)
+    met = set()
+    for tree in forest:
+        a, b = (set(zip(*map(np.ndarray.tolist, near_vectors.leaves_of(tree, x)))) for x in (points, others))
+        met |= {row for row, _ in a & b}
+    assert len(met) >= 0.997 * len(points)
+
+
 def test_near_vectors_of_an_empty_table(spark):
     assert near_vectors.near_duplicates(frame(spark, [])).count() == 0
 
