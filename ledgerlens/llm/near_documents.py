@@ -5,7 +5,9 @@ described by the smallest hash of the set under each of ``COORDINATES`` hash
 functions. A tree starts with all documents; at each node a few coordinates are
 chosen at random, and documents that agree in a chosen coordinate move on
 together. Nodes with few documents are compared exhaustively, larger ones branch
-again, and independent trees raise the recall. Documents that still share a large
+again. A pair at the threshold expects ``BRANCHING`` common children at each node;
+as that is more than one, its paths do not die out with depth. There are as many
+trees as it takes to find such pairs with the asked recall at the deepest level. Documents that still share a large
 node at the last level agree in so many coordinates that all are candidates of
 each other.
 
@@ -20,6 +22,7 @@ left out.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,7 +35,8 @@ from ledgerlens.llm.storage import staged
 from ledgerlens.llm.words import mix, odd_constants, scan_words, shingle_sets, text_chunks
 
 COORDINATES = 64
-TREES = 10
+BRANCHING = 1.5
+RECALL = 0.999
 SMALL_NODE = 48
 MAX_DEPTH = 6
 BLOCK_BYTES = 1 << 21
@@ -67,9 +71,33 @@ def _sketches(shingle_words: int):
     return run
 
 
+def _chance(threshold: float) -> float:
+    """The chance of a coordinate to be chosen at a node."""
+    return min(1.0, BRANCHING / (threshold * COORDINATES))
+
+
+def _needed(threshold: float) -> float:
+    """Coordinates in which candidates agree: so few that hardly any pair at the threshold has less."""
+    return COORDINATES * threshold - 4 * np.sqrt(COORDINATES * threshold * (1 - threshold))
+
+
+def trees_for(threshold: float, recall: float) -> int:
+    """Trees in which a share ``recall`` of pairs at ``threshold`` share a node of the deepest level."""
+    agree = np.arange(COORDINATES + 1)
+    share = np.array([math.comb(COORDINATES, k) * threshold**k * (1 - threshold) ** (COORDINATES - k) for k in agree.tolist()])
+    share[agree < max(1, _needed(threshold))] = 0
+    parted = np.zeros(len(agree))
+    for _ in range(MAX_DEPTH):
+        parted = (1 - _chance(threshold) * (1 - parted)) ** agree
+    trees = 1
+    while (share * parted**trees).sum() > (1 - recall) * share.sum():
+        trees += 1
+    return trees
+
+
 def _branch(trees: int, threshold: float):
     """Move documents from their node, or from the roots, to the nodes one level below."""
-    chance = np.uint64(min(1.0, 1 / (threshold * COORDINATES)) * (2**64 - 1))
+    chance = np.uint64(min(_chance(threshold) * 2.0**64, 2**64 - 1))
     coordinate = odd_constants(COORDINATES, seed=3)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -95,8 +123,7 @@ def _compare_nodes(threshold: float):
 
     Yields a link from every document to the smallest one that it is joined to within the node.
     """
-    # three standard deviations below the threshold, so that the sketch hardly misses a link
-    needed = COORDINATES * threshold - 3 * np.sqrt(COORDINATES * threshold * (1 - threshold))
+    needed = _needed(threshold)
 
     def links(node: np.ndarray, ids: np.ndarray, least: np.ndarray) -> pa.RecordBatch:
         found_a, found_b, step = [], [], 1
@@ -263,14 +290,15 @@ def _confirmed_links(docs: DataFrame, groups: DataFrame, shingle_words: int, per
     return found.unionByName(to_first.where("near").select(F.col("doc_id").alias("a"), F.col("component").alias("b")))
 
 
-def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80, trees: int = TREES) -> DataFrame:
+def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80, recall: float = RECALL) -> DataFrame:
     """Group documents whose word-shingle sets have a Jaccard similarity of ``percent`` or more.
 
     ``docs`` has ``doc_id`` (long) and ``text``; other columns are ignored. Returns one row per
     document: doc_id, n_shingles, component_id (the smallest doc_id reachable by links) and kept
     (true for that document). Texts that are null or hold no word have an empty set, which is
     linked with nothing; a text with fewer words than a shingle has its whole sequence as its only
-    shingle. Repeated rows of one doc_id give repeated rows of the result.
+    shingle. Repeated rows of one doc_id give repeated rows of the result. Of lone pairs at just
+    ``percent``, a share of about ``recall`` is found, and more of the closer ones.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     sketches = staged(docs.mapInArrow(
@@ -279,7 +307,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     key = ["n_shingles", "print_a", "print_b"]
     equal = sketches.where("n_shingles > 0").groupBy(*key).agg(F.min("doc_id").alias("class_id"))
     single = sketches.join(equal.select(F.col("class_id").alias("doc_id")), "doc_id").dropDuplicates(["doc_id"])
-    groups = _candidate_groups(staged(single.select("doc_id", "least"), "classes"), percent / 100, trees)
+    groups = _candidate_groups(staged(single.select("doc_id", "least"), "classes"), percent / 100, trees_for(percent / 100, recall))
     joined = connected_components(_confirmed_links(docs, groups, shingle_words, percent))
     classes = equal.join(joined, equal.class_id == joined.node, "left").select(
         *key, F.coalesce("component", "class_id").alias("component_id"))

@@ -49,6 +49,16 @@ def test_near_documents_equal_brute_force(spark, size, monkeypatch):
         (len(s), group[i], group[i] == i) for i, s in enumerate(sets)]
 
 
+def test_lone_pairs_are_found_in_deep_nodes(spark, monkeypatch):
+    monkeypatch.setattr(near_documents, "SMALL_NODE", 1)  # so that every pair has to reach the last level
+    rows = []
+    for i in range(1000):  # each pair shares 80 of its 100 words
+        words = [f"w{i}x{k}" for k in range(100)]
+        rows += [(2 * i, " ".join(words[:90])), (2 * i + 1, " ".join(words[:80] + words[90:]))]
+    got = near_documents.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 1).where("kept").count()
+    assert 1000 <= got <= 1005
+
+
 def test_near_documents_of_an_empty_table(spark):
     assert near_documents.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
