@@ -34,10 +34,13 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat each document as often as the mix of its source takes it; others are left out."""
-    mix = mixing.mix_sources(docs, (5, 2, 1), most_repeats=3).where("copies > 0")
-    copies = mix.groupBy(F.col("doc_id").alias("taken_id")).agg(F.max("copies").alias("taken_copies"))
+    mix = mixing.mix_with_sources(docs, (5, 2, 1), most_repeats=3).where("copies > 0")
+    # documents without an id share one place in the mix of their source
+    copies = mix.groupBy(F.col("doc_id").alias("taken_id"), F.col("source").alias("taken_source")).agg(
+        F.max("copies").alias("taken_copies"))
+    same_source = docs["source"].cast("string").eqNullSafe(copies["taken_source"])
     return (
-        docs.join(copies, docs["doc_id"] == copies["taken_id"])
+        docs.join(copies, docs["doc_id"].eqNullSafe(copies["taken_id"]) & same_source)
         .withColumn("taken_copies", F.explode(F.sequence(F.lit(1).cast("long"), "taken_copies")))
         .select(*(docs[c] for c in docs.columns))
     )

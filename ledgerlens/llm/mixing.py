@@ -107,6 +107,11 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most_repe
     than ``most_repeats`` times. A source misses its target by less than one document. The choice
     depends only on ids, sizes and weights, so that reruns agree. Null is a source of its own.
     """
+    return mix_with_sources(docs, weights, most_repeats).drop("source")
+
+
+def mix_with_sources(docs: DataFrame, weights: Sequence[float], most_repeats: int) -> DataFrame:
+    """The result of :func:`mix_sources` with the source of each document."""
     place = F.xxhash64("doc_id").bitwiseAND(F.lit((1 << 63) - 1))
     sizes = staged(docs.select(
         F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("source"),
@@ -127,4 +132,4 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most_repe
     taken = _with_source(joined.drop("of"), last, "left")
     more = below | F.coalesce(F.col("place") == F.col("last"), F.lit(False))
     return taken.withColumn("copies", F.col("whole") + more.cast("long")).select(
-        "doc_id", "size", "source_size", "target", "copies", (F.col("size") * F.col("copies")).alias("taken"))
+        "doc_id", "size", "source_size", "target", "copies", (F.col("size") * F.col("copies")).alias("taken"), "source")

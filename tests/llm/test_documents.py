@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+import corpus_pipeline
 from ledgerlens.llm import mixing, near_documents, quality, sharding
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -129,5 +130,11 @@ def test_mix_meets_the_targets(spark):
     assert all(abs(taken[s] - target[s]) <= 1 for s in target)
 
 
+def test_mixed_documents_may_lack_an_id(spark):
+    rows = [(i if i % 3 else None, "one two three", "a") for i in range(30)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    assert corpus_pipeline.mix_to_weights(spark, docs, "").where("doc_id is null").count() == 10
+
+
 def test_mix_of_an_empty_table(spark):
     assert mixing.mix_sources(spark.createDataFrame([], "doc_id long, text string, source string")).count() == 0
