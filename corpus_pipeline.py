@@ -28,8 +28,17 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group that shares 80% of its five-word shingles."""
-    return _without(docs, near_documents.near_duplicates(docs, shingle_words=5, percent=80).where("not kept"))
+    """Keep the document with the smallest id of each group that shares 80% of its five-word shingles.
+
+    Of rows that repeat both id and text, one is kept.
+    """
+    found = near_documents.near_duplicates(docs, shingle_words=5, percent=80)
+    dropped = staged(found.where("not kept").select("doc_id"), "dropped")
+    ids = docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1")
+    repeated = staged(ids.select("doc_id"), "repeated")
+    again = docs.join(repeated.withColumnRenamed("doc_id", "repeated_id"), F.col("doc_id") == F.col("repeated_id"), "left_semi")
+    return _without(docs, dropped.unionByName(repeated)).unionByName(
+        _without(again, dropped).dropDuplicates(["doc_id", "text"]))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

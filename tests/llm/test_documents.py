@@ -60,6 +60,13 @@ def test_lone_pairs_are_found_in_deep_nodes(spark, monkeypatch):
     assert 1000 <= got <= 1005
 
 
+def test_one_of_repeated_rows_is_kept(spark):
+    rows = [(1, "a b c d e f"), (1, "a b c d e f"), (2, "a b c d e f"), (3, "g h i j k l"), (None, "m n")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "").collect()
+    assert sorted(r["doc_id"] or 0 for r in kept) == [0, 1, 3]
+
+
 def test_near_documents_of_an_empty_table(spark):
     assert near_documents.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
