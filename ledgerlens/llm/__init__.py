@@ -2,7 +2,7 @@
 
 Each module holds one operator with a general interface; ``jobs`` has the jobs of
 the form ``job(spark, data_dir)`` that apply them to the tables ``documents``,
-``embeddings``, ``pages`` and ``labels``.
+``embeddings``, ``pages``, ``labels`` and ``benchmark``.
 
 * ``vector_search``  - exact top-k search with multi-resolution segment statistics
 * ``quality``        - document quality from random-indexing word vectors and a small network
@@ -14,4 +14,7 @@ the form ``job(spark, data_dir)`` that apply them to the tables ``documents``,
 * ``mixing``         - mixing sources to target weights with hash-threshold histograms
 * ``token_files``    - token ids in Arrow files of equal-length sequences
 * ``url_rules``      - allow and block rules for URLs with a bit-parallel automaton
+* ``lexical_search`` - best documents for short items, with equal bags of terms scored once
+* ``periodic_runs``  - stretches of text that repeat one sequence of words, and texts without them
+* ``bpe_tree``       - byte-pair encoding by joining halves, for rank files
 """
