@@ -7,9 +7,14 @@ chosen at random, and documents that agree in a chosen coordinate move on
 together. Nodes with few documents are compared exhaustively, larger ones branch
 again. A pair at the threshold expects ``BRANCHING`` common children at each node;
 as that is more than one, its paths do not die out with depth. There are as many
-trees as it takes to find such pairs with the asked recall at the deepest level. Documents that still share a large
-node at the last level agree in so many coordinates that all are candidates of
-each other.
+trees as it takes to find such pairs with the asked recall at the deepest level.
+
+Large groups of near-copies would go through many nodes, so every large node is also compared
+with one of its documents, its leader. Those that agree with the leader in enough coordinates
+are its candidates and leave the node. What remains could only pair with them if it agrees with
+the leader in some of these coordinates as well; if few documents do, they become candidates of
+the leader too, and if many do, the node is left as it is. Documents that still share a large
+node at the last level agree in so many coordinates that all are candidates of each other.
 
 Candidates only decide which documents are compared: a link needs the full
 shingle sets to be similar enough. Within a group of candidates every document
@@ -24,10 +29,11 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.components import connected_components, local_components
@@ -41,6 +47,7 @@ SMALL_NODE = 48
 MAX_DEPTH = 6
 BLOCK_BYTES = 1 << 21
 FILTER_BITS = 23
+SHORT = ("short_a", "short_b", "short_c", "short_d")
 
 
 def _sketches(shingle_words: int):
@@ -110,14 +117,27 @@ def _branch(trees: int, threshold: float):
                     starts = [part["node"].to_numpy().view(np.uint64)]
                 else:
                     starts = [np.full(len(ids), x) for x in odd_constants(trees, seed=5)]
+                short = ((least & 15).astype(np.int64).reshape(-1, len(SHORT), 16) << np.arange(0, 64, 4)).sum(2)
                 for node in starts:
                     rows, chosen = np.nonzero(mix(node[:, None] ^ coordinate) <= chance)
                     below = mix(mix(node[rows] ^ coordinate[chosen]) + least[rows, chosen])
-                    yield pa.record_batch({"node": below.view(np.int64), "doc_id": ids[rows]})
+                    yield pa.record_batch(
+                        {"node": below.view(np.int64), "doc_id": ids[rows]} | dict(zip(SHORT, short[rows].T.copy())))
 
     return run
 
 
+def _agreeing() -> Column:
+    """In how many coordinates a document agrees with its node's leader, by 4 bits of each, or a few more."""
+    differ = F.lit(0)
+    for name in SHORT:
+        x = F.col(name).bitwiseXOR(F.col(f"leader_{name}"))
+        x = x.bitwiseOR(F.shiftrightunsigned(x, 1))
+        x = x.bitwiseOR(F.shiftrightunsigned(x, 2))
+        differ += F.bit_count(x.bitwiseAND(F.lit(0x1111111111111111)))
+    return COORDINATES - differ
+
+
 def _compare_nodes(threshold: float):
     """Compare the documents of each node by their sketches; rows arrive sorted by node.
 
@@ -161,28 +181,42 @@ def _compare_nodes(threshold: float):
 def _candidate_groups(sketches: DataFrame, threshold: float, trees: int) -> DataFrame:
     """(node, component): groups of documents outside which no document has a candidate."""
     sketches = sketches.select("doc_id", "least")
-    nodes = sketches.mapInArrow(_branch(trees, threshold), "node long, doc_id long")
-    small, links = None, None
+    below = "node long, doc_id long, " + ", ".join(f"{name} long" for name in SHORT)
+    needed = _needed(threshold)
+    at_random = F.xxhash64("doc_id", "node")
+    nodes = sketches.mapInArrow(_branch(trees, threshold), below)
+    small, links = [], []
     for depth in range(1, MAX_DEPTH + 1):
         nodes = staged(nodes, "nodes")
-        sizes = nodes.groupBy("node").agg(F.count("*").alias("size"), F.min("doc_id").alias("first")).where("size > 1")
-        met = nodes.join(sizes, "node")
-        if depth > 1:
-            found = met.where(F.col("size") <= SMALL_NODE).select("node", "doc_id")
-            small = found if small is None else small.unionByName(found)
-            met = met.where(F.col("size") > SMALL_NODE)
+        sizes = nodes.groupBy("node").agg(
+            F.count("*").alias("size"), F.min_by("doc_id", at_random).alias("leader"),
+            *(F.min_by(name, at_random).alias(f"leader_{name}") for name in SHORT)).where("size > 1")
+        few = nodes.join(sizes.where(F.col("size") <= SMALL_NODE).select("node"), "node").select("node", "doc_id")
+        many = nodes.join(sizes.where(F.col("size") > SMALL_NODE), "node")
         if depth == MAX_DEPTH:
-            links = met.select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
+            small.append(few)
+            links.append(many.select(F.col("doc_id").alias("a"), F.col("leader").alias("b")))
+            break
+        many = staged(many.select("node", "doc_id", "leader", _agreeing().alias("agreeing")), "large-nodes")
+        # candidates of the leader's candidates agree with the leader in at least this many
+        related = F.col("agreeing") >= 2 * needed - COORDINATES
+        near = F.col("agreeing") >= needed
+        crowded = many.where(related & ~near).groupBy("node").count().where(F.col("count") > SMALL_NODE)
+        many = many.join(crowded, "node", "left")
+        links.append(many.where(F.col("count").isNull() & related).select(F.col("doc_id").alias("a"), F.col("leader").alias("b")))
+        rest = many.where(F.col("count").isNotNull() | ~near).select("node", "doc_id")
+        if depth == 1:
+            rest = rest.unionByName(few)
         else:
-            nodes = met.select("node", "doc_id").join(sketches, "doc_id").mapInArrow(
-                _branch(trees, threshold), "node long, doc_id long")
+            small.append(few)
+        nodes = rest.join(sketches, "doc_id").mapInArrow(_branch(trees, threshold), below)
     compared = (
-        small.join(sketches, "doc_id")
+        reduce(DataFrame.unionByName, small).join(sketches, "doc_id")
         .repartition("node")
         .sortWithinPartitions("node", "doc_id")
         .mapInArrow(_compare_nodes(threshold), "a long, b long")
     )
-    return connected_components(links.unionByName(compared))
+    return connected_components(reduce(DataFrame.unionByName, links, compared))
 
 
 def _only(docs: DataFrame, ids: DataFrame) -> DataFrame:

@@ -60,6 +60,29 @@ def test_lone_pairs_are_found_in_deep_nodes(spark, monkeypatch):
     assert 1000 <= got <= 1005
 
 
+def test_large_groups_of_near_copies_leave_their_nodes_early(spark, monkeypatch):
+    rng, rows, carried = random.Random(6), [], []
+    base = [f"w{k}" for k in range(200)]
+    for i in range(1500):  # two thirds are copies of one text, each with changes of its own
+        words = list(base) if i % 3 else [f"w{i}x{k}" for k in range(200)]
+        for at in rng.sample(range(200), 8):
+            words[at] = f"v{i}x{at}"
+        rows.append((i, " ".join(words)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(8)
+    keep = near_documents.staged
+
+    def counting(df, name):
+        done = keep(df, name)
+        if name == "nodes":
+            carried.append(done.where("doc_id % 3 != 0").count())
+        return done
+
+    monkeypatch.setattr(near_documents, "staged", counting)
+    got = near_documents.near_duplicates(docs, 1).groupBy("component_id").count().collect()
+    assert sorted(r["count"] for r in got) == [1] * 500 + [1000]
+    assert sum(carried) < 25 * 1000, carried
+
+
 def test_one_of_repeated_rows_is_kept(spark):
     rows = [(1, "a b c d e f"), (1, "a b c d e f"), (2, "a b c d e f"), (3, "g h i j k l"), (None, "m n")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
