@@ -13,10 +13,11 @@ from __future__ import annotations
 
 import json
 import os
-import re
+import string
 import uuid
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -29,13 +30,16 @@ SEQUENCE = 2048
 BATCH_SEQUENCES = 256
 FILE_IDS = 1 << 26
 CHUNK_BYTES = 1 << 21
-REMEMBERED_WORDS = 800_000
+REMEMBERED_WORDS = 600_000
+JOINED_WORDS = 200
+# ASCII punctuation but the apostrophe, which may belong to the letters after it
+MARKS = string.punctuation.replace("'", "").encode()
 
 
 class WordEncoder:
     """Ids of texts for tokenizers that drop white space and split letters from ASCII punctuation.
 
-    Each new word is encoded by the tokenizers library and then remembered.
+    New words are encoded by the tokenizers library and then remembered.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -50,39 +54,71 @@ class WordEncoder:
             tokenizer.no_truncation()
             tokenizer.no_padding()
         self.dtype = np.dtype("<u2" if self.full.get_vocab_size() <= 1 << 16 else "<u4")
+        suffix = spec["model"].get("end_of_word_suffix")
+        self.closes = np.zeros(self.full.get_vocab_size(), bool)  # tokens that end a word
+        if suffix:
+            self.closes[[i for token, i in self.full.get_vocab(False).items() if token.endswith(suffix)]] = True
+        # words seen lately and before; those not seen for long are given up
         self.known: dict[bytes, bytes] = {}
-        # letters and then punctuation; an apostrophe may belong to the letters after it
-        self.parts = re.compile(rb"([A-Za-z]+)([!-&(-/:-@\[-`{-~]+)")
+        self.earlier: dict[bytes, bytes] = {}
+
+    def _new(self, words: set[bytes]) -> list[bytes]:
+        """The words that have not been seen lately or before."""
+        self.known.update((w, self.earlier[w]) for w in words & self.earlier.keys())
+        return [w for w in words if w not in self.known]
 
     def _ask(self, words: list[bytes]) -> None:
-        texts = [w.decode() for w in words]
-        tokenizer = self.full
-        if self.full.normalizer and not any(s in w for s in self.special for w in words):
-            # one call for all words; unless white space got in, the plain tokenizer does the rest
-            normal = self.full.normalizer.normalize_str(" ".join(texts)).split(" ")
-            if len(normal) == len(texts):
-                texts, tokenizer = normal, self.plain
-        for word, encoded in zip(words, tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
+        """Learn words of any kind, one by one."""
+        for word, encoded in zip(words, self.full.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)):
             self.known[word] = np.array(encoded.ids, self.dtype).tobytes()
 
+    def _ask_letters(self, words: list[bytes]) -> None:
+        """Learn words of letters only, many in one text: each ends with the first token that ends a word."""
+        texts = b" ".join(words).decode()
+        if self.full.normalizer:
+            texts = self.full.normalizer.normalize_str(texts)
+        texts = texts.split(" ")
+        if len(texts) == len(words) and all(map(str.isalpha, texts)):
+            parts = [" ".join(texts[i : i + JOINED_WORDS]) for i in range(0, len(texts), JOINED_WORDS)]
+            ids = np.array([i for e in self.plain.encode_batch_fast(parts, add_special_tokens=False) for i in e.ids], self.dtype)
+            ends = ((np.flatnonzero(self.closes[ids]) + 1) * self.dtype.itemsize).tolist()
+            if len(ends) == len(words):
+                raw = ids.tobytes()
+                self.known.update(zip(words, [raw[a:b] for a, b in zip([0, *ends], ends)]))
+                return
+        if len(words) > JOINED_WORDS:  # a few words become something else than letters
+            for i in range(0, len(words), JOINED_WORDS):
+                self._ask_letters(words[i : i + JOINED_WORDS])
+        else:
+            self._ask(words)
+
     def _learn(self, words: set[bytes]) -> None:
-        split = {w: m.groups() for w in words if (m := self.parts.fullmatch(w)) and not any(s in w for s in self.special)}
-        new = (words - split.keys()) | {p for parts in split.values() for p in parts}
-        if new := [w for w in new if w not in self.known]:
-            self._ask(new)
-        for word, (letters, marks) in split.items():
-            self.known[word] = self.known[letters] + self.known[marks]
+        words = self._new(words)
+        special = any(s in b" ".join(words) for s in self.special)
+        letters, others, split = set(), set(), []
+        for word in words:
+            start = word.rstrip(MARKS)
+            if start.decode().isalpha() and not (special and any(s in word for s in self.special)):
+                letters.add(start)
+                if len(start) < len(word):
+                    others.add(word[len(start) :])
+                    split.append((word, start, word[len(start) :]))
+            else:
+                others.add(word)
+        if letters := self._new(letters):
+            self._ask_letters(letters)
+        if others := self._new(others):
+            self._ask(others)
+        for word, start, marks in split:
+            self.known[word] = self.known[start] + self.known[marks]
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
+            self.earlier, self.known = self.known, {}
         words = [t.encode().split() for t in texts]  # bytes split at ASCII white space only
-        found = [list(map(self.known.get, w)) for w in words]
-        missing = {w for ws, ids in zip(words, found) if None in ids for w, i in zip(ws, ids) if i is None}
-        if missing:
-            self._learn(missing)
-            found = [[*map(self.known.get, w)] if None in ids else ids for w, ids in zip(words, found)]
-        return [np.frombuffer(b"".join(ids), self.dtype) for ids in found]
+        if new := set(chain.from_iterable(words)) - self.known.keys():
+            self._learn(new)
+        return [np.frombuffer(b"".join(map(self.known.__getitem__, w)), self.dtype) for w in words]
 
 
 @lru_cache(2)
