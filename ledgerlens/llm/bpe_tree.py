@@ -31,7 +31,7 @@ from ledgerlens.llm import bpe
 from ledgerlens.llm.words import text_chunks
 
 SHORT = 12
-REMEMBERED = 500_000
+REMEMBERED = 250_000
 FAN_IN = 64
 STEP_ROWS = 500
 
