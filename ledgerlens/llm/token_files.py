@@ -72,43 +72,39 @@ class WordEncoder:
         for word, encoded in zip(words, self.full.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)):
             self.known[word] = np.array(encoded.ids, self.dtype).tobytes()
 
-    def _ask_letters(self, words: list[bytes]) -> None:
-        """Learn words of letters only, many in one text: each ends with the first token that ends a word."""
+    def _letters(self, words: set[bytes]) -> dict[bytes, str]:
+        """Those of ``words`` that are letters only, with their normal form, which is letters only, too."""
+        words = [w for w in words if w.decode().isalpha()]
         texts = b" ".join(words).decode()
-        if self.full.normalizer:
-            texts = self.full.normalizer.normalize_str(texts)
-        texts = texts.split(" ")
-        if len(texts) == len(words) and all(map(str.isalpha, texts)):
-            parts = [" ".join(texts[i : i + JOINED_WORDS]) for i in range(0, len(texts), JOINED_WORDS)]
-            ids = np.array([i for e in self.plain.encode_batch_fast(parts, add_special_tokens=False) for i in e.ids], self.dtype)
-            ends = ((np.flatnonzero(self.closes[ids]) + 1) * self.dtype.itemsize).tolist()
-            if len(ends) == len(words):
-                raw = ids.tobytes()
-                self.known.update(zip(words, [raw[a:b] for a, b in zip([0, *ends], ends)]))
-                return
-        if len(words) > JOINED_WORDS:  # a few words become something else than letters
-            for i in range(0, len(words), JOINED_WORDS):
-                self._ask_letters(words[i : i + JOINED_WORDS])
-        else:
-            self._ask(words)
+        normal = self.full.normalizer.normalize_str(texts) if self.full.normalizer else texts
+        return {w: n for w, n in zip(words, normal.split(" ") if words else [], strict=True) if n.isalpha()}
+
+    def _ask_letters(self, words: dict[bytes, str]) -> None:
+        """Learn words of letters, many in one text: each ends with the first token that ends a word."""
+        texts = list(words.values())
+        parts = [" ".join(texts[i : i + JOINED_WORDS]) for i in range(0, len(texts), JOINED_WORDS)]
+        ids = np.array([i for e in self.plain.encode_batch_fast(parts, add_special_tokens=False) for i in e.ids], self.dtype)
+        ends = ((np.flatnonzero(self.closes[ids]) + 1) * self.dtype.itemsize).tolist()
+        if len(ends) != len(words):
+            return self._ask(list(words))
+        raw = ids.tobytes()
+        self.known.update(zip(words, [raw[a:b] for a, b in zip([0, *ends], ends)]))
 
     def _learn(self, words: set[bytes]) -> None:
         words = self._new(words)
         special = any(s in b" ".join(words) for s in self.special)
-        letters, others, split = set(), set(), []
+        letters, others, split = self._letters({w.rstrip(MARKS) for w in words}), set(), []
         for word in words:
             start = word.rstrip(MARKS)
-            if start.decode().isalpha() and not (special and any(s in word for s in self.special)):
-                letters.add(start)
-                if len(start) < len(word):
-                    others.add(word[len(start) :])
-                    split.append((word, start, word[len(start) :]))
-            else:
+            if start not in letters or special and any(s in word for s in self.special):
                 others.add(word)
-        if letters := self._new(letters):
-            self._ask_letters(letters)
-        if others := self._new(others):
-            self._ask(others)
+            elif len(start) < len(word):
+                others.add(word[len(start) :])
+                split.append((word, start, word[len(start) :]))
+        if new := self._new(letters.keys()):
+            self._ask_letters({w: letters[w] for w in new})
+        if new := self._new(others):
+            self._ask(new)
         for word, start, marks in split:
             self.known[word] = self.known[start] + self.known[marks]
 
