@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.operators import cleaning, distributions, evaluate, features, models, segment
+from ledgerlens.operators import cleaning, distributions, evaluate, features, models, scorecard, segment
 from ledgerlens.operators.features import RFM_COLUMNS
 from ledgerlens.operators.ordering import exact_value_at_rank
 from ledgerlens.operators.txn_model_inputs import CHANNELS, PRODUCT_CATEGORIES
@@ -108,6 +108,40 @@ FROM ({customer_jobs.features_sql("seen")}) f LEFT JOIN later ON f.customer_id =
 """
 
 
+SCORECARD_ATTRIBUTES = ["recency", "frequency", "monetary", "avg_transaction_value", "std_transaction_value",
+                        "num_unique_products", "most_frequent_channel"]
+
+
+def credit_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each attribute value adds to the log-odds that a customer stops transacting.
+
+    Writes ``credit_scorecard`` and saves the scoring pipeline, with bin edges and intercept, as
+    model ``credit_scorecard``; it scores any table of customer features.
+    """
+    model, card = scorecard.fit_scorecard(forward_training_table(spark, data_dir), SCORECARD_ATTRIBUTES, LABEL)
+    if model is not None:
+        models.save_pipeline(model, model_dir(spark, "credit_scorecard"))
+    return write_table(spark, card, "credit_scorecard")
+
+
+SCORECARD_BINS_SQL = f"""
+WITH t AS ({FORWARD_TRAINING_TABLE_SQL}),
+long AS (
+  {" UNION ALL ".join(f"SELECT '{a}' AS attribute, CAST({a} AS DOUBLE) AS x, {LABEL} AS bad FROM t" for a in SCORECARD_ATTRIBUTES[:-1])}
+),
+edges AS (SELECT attribute, quantile_cont(x, [0.25, 0.5, 0.75]) AS e FROM long GROUP BY attribute),
+binned AS (
+  SELECT attribute, CAST(1 + (x > e[1])::INT + (x > e[2])::INT + (x > e[3])::INT AS VARCHAR) AS bin, bad
+  FROM long JOIN edges USING (attribute)
+  UNION ALL SELECT 'most_frequent_channel', most_frequent_channel, {LABEL} FROM t
+),
+counts AS (SELECT attribute, coalesce(bin, 'null') AS bin, count(*) - sum(bad) AS goods, sum(bad) AS bads FROM binned GROUP BY ALL)
+SELECT attribute, bin, CAST(goods AS BIGINT) AS goods, CAST(bads AS BIGINT) AS bads,
+  ln(((goods + 0.5) / sum(goods) OVER (PARTITION BY attribute)) / ((bads + 0.5) / sum(bads) OVER (PARTITION BY attribute))) AS woe
+FROM counts
+"""
+
+
 def _state(spark: SparkSession, data_dir: str) -> str:
     return customer_jobs.feed_fingerprint(spark, read_feed(spark, data_dir))
 

@@ -4,7 +4,7 @@ Each body is parsed once with ``json_tuple`` (JVM-side, no Python). A body is
 rejected as ``malformed_json`` unless it is a JSON object, and otherwise with
 ``missing:<field>`` or ``invalid:<field>`` for the first failing field, in the
 order of ``REQUEST_FIELDS``. Field names match case-sensitively and other keys
-are ignored. A value is accepted if it is a JSON number or a string holding an
+are ignored, also if they occur twice. A value is accepted if it is a JSON number or a string holding an
 ASCII decimal number (white space around it allowed), and finite.
 """
 
@@ -31,13 +31,16 @@ REQUEST_FIELDS = [
 
 NUMBER_RE = r"^\s*([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?)\s*$"
 
+STRING_RE = r'"(?:[^"\\\x00-\x1F]++|\\.)*+"'
+
 
 def validate_requests(requests: DataFrame, body: str = "body", keep: tuple[str, ...] = ("request_id", "received_at")) -> DataFrame:
     """One row per request: ``accepted``, ``reason`` and the ten doubles (null when rejected)."""
     raw_names = [f"_raw{i}" for i in range(len(REQUEST_FIELDS))]
-    # Inside brackets, text after the object or single quotes make the whole invalid or a longer list.
-    listed = F.try_parse_json(F.concat(F.lit("["), F.col(body), F.lit("]")))
-    single = F.try_variant_get(listed, "$[0]", "variant").isNotNull() & F.try_variant_get(listed, "$[1]", "variant").isNull()
+    # In a list, text behind the object makes the list invalid or changes its length. The parser allows
+    # single quotes and bare control characters in strings; what is left without proper strings shows them.
+    listed = lambda end, length: F.json_array_length(F.concat(F.lit("["), F.col(body), F.lit(end))) == length
+    single = listed("]", 1) & listed(",0]", 2) & ~F.regexp_replace(body, STRING_RE, "").rlike("['\"]")
     parsed = requests.select(
         *keep,
         F.col(body).alias("_body"),

@@ -199,12 +199,43 @@ def start_scoring_stream(
     return _run(query, wait)
 
 
+def start_latest_score_stream(
+    requests: DataFrame, model_path: str, scores_path: str, checkpoint: str, available_now: bool = True, wait: bool = True,
+) -> StreamingQuery:
+    """Keep one current score per request id, although clients send requests again.
+
+    The state holds, per id, the accepted request received last, whatever the order of arrival; rejected
+    requests never enter it. Of requests received at the same time, the one with the largest values counts.
+    Only requests whose id occurs in a micro-batch are scored again. The state keeps every id, as a retry
+    may come at any time.
+    """
+    model = PipelineModel.load(model_path)
+    fields = ["received_at", *req.REQUEST_FIELDS]
+    latest = req.valid_requests(req.validate_requests(requests)).groupBy("request_id").agg(
+        F.max(F.struct(*fields)).alias("latest"))
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        scored = model.transform(batch.select("request_id", "latest.*"))
+        write_batch(scored.select(
+            "request_id", "received_at", vector_to_array(F.col("probability"))[1].alias("risk_probability")
+        ), scores_path, batch_id)
+
+    return _run(_start(latest.writeStream.outputMode("update").foreachBatch(process), checkpoint, available_now), wait)
+
+
+def latest_scores(spark: SparkSession, scores_path: str) -> DataFrame:
+    """The current score of every request id."""
+    return read_latest(spark, scores_path, ["request_id"])
+
+
 __all__ = [
     "features_from_stream_state",
     "fraud_rates_from_stream_state",
+    "latest_scores",
     "read_appended",
     "start_customer_feature_stream",
     "start_fraud_rate_stream",
     "start_landing_ingest",
+    "start_latest_score_stream",
     "start_scoring_stream",
 ]
