@@ -13,6 +13,7 @@ and reports never come from a model of other data.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -171,21 +172,27 @@ def train_risk_model(
 
     labelled = customers.join(labels.select("customer_id", LABEL), "customer_id")
     split = write_table(spark, evaluate.stratified_split(labelled, LABEL), "risk_training_split")
+    runs = _compare_candidates(spark, split, model_features, _experiment(state))
+    model_jobs.register_best(spark, runs)
+    return runs.select("run_id", "model_type", "train_rows", "test_rows", "accuracy", "precision", "recall",
+                       "f1_score", "roc_auc")
+
+
+def _compare_candidates(spark: SparkSession, split: DataFrame, model_features: Sequence[str], experiment: str) -> DataFrame:
+    """Train and test all candidates on split customers; appends their runs, with the features used, to ``risk_model_runs``."""
     preprocessing = prep_jobs.preprocessing_pipeline().fit(split.where("split = 'train'"))
     ready = write_table(spark, preprocessing.transform(split).select("customer_id", *model_features, LABEL, "split"),
                         "risk_training_ready")
     train, test = (ready.where(F.col("split") == part).drop("split") for part in ("train", "test"))
     runs = models.compare_models(
-        spark, train, test, model_features, LABEL, _experiment(state), model_dir(spark, "risk_runs"),
+        spark, train, test, model_features, LABEL, experiment, model_dir(spark, "risk_runs"),
         preprocessing=preprocessing.stages)
     sizes = {r["split"]: r["count"] for r in ready.groupBy("split").count().collect()}
     runs = runs.withColumns({
         "train_rows": F.lit(sizes["train"]).cast("bigint"), "test_rows": F.lit(sizes["test"]).cast("bigint"),
         "model_features": F.array(*map(F.lit, model_features))})
     write_table(spark, runs, "risk_model_runs", mode="append")
-    model_jobs.register_best(spark, runs)
-    return runs.select("run_id", "model_type", "train_rows", "test_rows", "accuracy", "precision", "recall",
-                       "f1_score", "roc_auc")
+    return runs
 
 
 def _ensure_trained(spark: SparkSession, data_dir: str) -> str:
@@ -196,6 +203,29 @@ def _ensure_trained(spark: SparkSession, data_dir: str) -> str:
     return state
 
 
+def leakage_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How good the risk models are with and without the features that their label is made from.
+
+    ``all_features`` and ``without_rfm`` share label and split; ``forward_label`` takes its label from
+    later behaviour, which no feature has seen. A wide gap between them is leakage, not skill.
+    """
+    state = _ensure_trained(spark, data_dir)
+    customers = features.customer_features(clean_transactions(spark, data_dir))
+    labelled = customers.join(read_written(spark, _labels(state)).select("customer_id", LABEL), "customer_id")
+    split = write_table(spark, evaluate.stratified_split(labelled, LABEL), "leakage_split")
+    forward = forward_training_table(spark, data_dir).drop("later_transactions")
+    forward = write_table(spark, evaluate.stratified_split(forward, LABEL), "leakage_forward_split")
+    fewer = [c for c in MODEL_FEATURES if c not in RFM_COLUMNS]
+    found = []
+    for setup, rows, columns in (("all_features", split, MODEL_FEATURES), ("without_rfm", split, fewer),
+                                 ("forward_label", forward, MODEL_FEATURES)):
+        runs = _compare_candidates(spark, rows, columns, f"leakage_{setup}_{state}")
+        found.append(runs.select(
+            F.lit(setup).alias("setup"), "model_type", F.size("model_features").alias("features"), "test_rows",
+            "accuracy", "precision", "recall", "f1_score", "roc_auc"))
+    return write_table(spark, reduce(DataFrame.unionByName, found), "leakage_comparison")
+
+
 def segment_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, mean, spread and risk ranks of the segments behind the labels of ``train_risk_model``."""
     labels = read_written(spark, _labels(_ensure_trained(spark, data_dir)))
