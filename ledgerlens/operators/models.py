@@ -173,6 +173,7 @@ def compare_models(
     candidates: Sequence[str] = CANDIDATES,
     preprocessing: Sequence[Transformer] = (),
     seed: int = 42,
+    key: str = "customer_id",
 ) -> DataFrame:
     """Fit every candidate on the same split, save each model, and return one run record per candidate."""
     def run(model_type: str):
@@ -182,7 +183,7 @@ def compare_models(
         path = f"{model_root.rstrip('/')}/{run_id}"
         save_pipeline(with_preprocessing(model, preprocessing), path)
         # As scoring will see it: a loaded model, unlike a fitted one, holds no reference to the session.
-        m = evaluate(classifier_part(load_pipeline(path)), test, label).first()
+        m = evaluate(classifier_part(load_pipeline(path)), test, label, [key]).first()
         return (run_id, experiment, started, model_type, m["accuracy"], m["precision"], m["recall"],
                 m["f1_score"], m["roc_auc"], path)
 

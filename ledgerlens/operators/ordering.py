@@ -57,26 +57,29 @@ def prefix_sums_before(
     )
 
 
-def exact_value_at_rank(df: DataFrame, value_col: str, rank: int, buckets: int = 256) -> Column:
-    """The value at 1-based position ``rank`` when ``df`` is ordered by ``value_col`` (nulls excluded).
-
-    Only the rows of the bucket holding that position are sorted. Returned as a
-    scalar subquery column.
+def integer_at_rank(df: DataFrame, value: Column, rank: int, bits: int = 16) -> int:
+    """The integer at 1-based position ``rank`` of ``value`` in ascending order (nulls excluded).
+
+    Radix selection: values are counted by their leading bits, and only the
+    range that holds the position is counted again by its next bits. Nothing is
+    sorted, and a value that most rows share is one count like any other. The
+    driver sees at most ``2 ** bits + 1`` counts a pass. Every pass reads
+    ``df``, so it should be stored. A position outside the values is an error.
     """
-    clean = df.where(F.col(value_col).isNotNull()).select(value_col)
-    counted = clean.withColumn("_one", F.lit(1).cast("bigint"))
-    bucket = quantile_bucket(clean, value_col, buckets)
-    with_bucket = counted.withColumn("_bucket", bucket)
-    totals = with_bucket.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    running = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, 0)
-    cum = totals.select("_bucket", "_n", F.sum("_n").over(running).alias("_cum"))
-    target = cum.where(F.col("_cum") >= F.lit(rank)).orderBy("_bucket").limit(1)
-    target = target.select("_bucket", (F.lit(rank) - (F.col("_cum") - F.col("_n"))).alias("_need"))
-    inside = with_bucket.join(F.broadcast(target), "_bucket")
-    ordered = inside.select(
-        value_col, "_need", F.row_number().over(Window.partitionBy("_bucket").orderBy(value_col)).alias("_pos")
-    )
-    return ordered.where(F.col("_pos") == F.col("_need")).select(F.max(value_col)).scalar()
+    values = df.select(value.cast("bigint").alias("_v")).where("_v IS NOT NULL")
+    low, high, rows = values.agg(F.min("_v"), F.max("_v"), F.count("_v")).first()
+    if not 1 <= rank <= rows:
+        raise ValueError(f"position {rank} lies outside the {rows} values")
+    while low < high:
+        dropped = max(0, (high - low).bit_length() - bits)
+        leading = F.shiftright("_v", dropped).alias("_leading")
+        counts = values.where(F.col("_v").between(low, high)).groupBy(leading).count().collect()
+        for bucket, count in sorted(map(tuple, counts)):
+            if rank <= count:
+                break
+            rank -= count
+        low, high = max(low, bucket << dropped), min(high, ((bucket + 1) << dropped) - 1)
+    return low
 
 
 def exact_quantiles(

@@ -10,13 +10,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlens.functions.columns import clean_double, present
 from ledgerlens.functions.timeparts import utc_hour, utc_weekday
-from ledgerlens.operators.ordering import exact_value_at_rank
+from ledgerlens.operators.ordering import integer_at_rank
 from ledgerlens.session import checkpoint_dir
 
 IDENTIFIER_COLUMNS = ["transaction_id", "batch_id", "account_id", "subscription_id", "customer_id"]
@@ -89,8 +89,11 @@ def uninformative_columns(
     return df.sparkSession.createDataFrame(drops, schema)
 
 
-def transaction_features(current: DataFrame) -> DataFrame:
-    """Per-transaction model features: credit flag, log value, UTC hour and weekday, one-hot groups."""
+def transaction_features(current: DataFrame, keep: Sequence[str] = ("transaction_id",)) -> DataFrame:
+    """Per-transaction model features: credit flag, log value, UTC hour and weekday, one-hot groups.
+
+    ``keep`` names the columns that come along unchanged.
+    """
     amount = clean_double("amount")
     encoded = [
         F.coalesce((F.col(c) == F.lit(v)).cast("double"), F.lit(0.0)).alias(f"{c}_{v}")
@@ -98,7 +101,7 @@ def transaction_features(current: DataFrame) -> DataFrame:
         for v in values
     ]
     return current.select(
-        "transaction_id",
+        *keep,
         F.when(amount < 0, F.lit(1)).otherwise(F.lit(0)).alias("is_credit"),
         F.log(F.lit(1.0) + F.col("value").cast("double")).alias("log_value"),
         utc_hour("ts").alias("hour"),
@@ -108,28 +111,31 @@ def transaction_features(current: DataFrame) -> DataFrame:
     )
 
 
+def train_until(timed: DataFrame, train_fraction: float = 0.8) -> int | None:
+    """Microseconds of the ts at position ceil(train_fraction * m) of the m rows; None without rows.
+
+    Rows up to this time are for training, later ones for testing.
+    """
+    m = timed.where("ts IS NOT NULL").count()
+    numerator, denominator = float(train_fraction).as_integer_ratio()
+    return integer_at_rank(timed, F.unix_micros("ts"), -(-numerator * m // denominator)) if m else None
+
+
+def is_train(cut: int | None) -> Column:
+    """True for rows up to the time found by ``train_until``."""
+    return F.unix_micros("ts") <= F.lit(cut).cast("bigint")
+
+
 def chronological_split(current: DataFrame, train_fraction: float = 0.8) -> DataFrame:
     """``split`` 'train' up to the ts at position ceil(train_fraction * m), 'test' after it.
 
-    The cut is an exact order statistic found by bucketed counting, so only
-    the rows of one bucket are sorted.
+    The cut is an exact order statistic found by counting; no rows are sorted.
     """
     checkpoint_dir(current.sparkSession)
     # The cut takes several passes over these rows: a reliable checkpoint computes them once.
-    timed = (
-        current.where(F.col("ts").isNotNull())
-        .select("transaction_id", "ts", F.unix_micros("ts").alias("_us"))
-        .checkpoint()
-    )
-    m = timed.select(F.count(F.lit(1))).first()[0]
-    if m == 0:
-        return timed.select("transaction_id", "ts", F.lit("train").alias("split"))
-    numerator, denominator = float(train_fraction).as_integer_ratio()
-    rank = -(-numerator * m // denominator)
-    cut = exact_value_at_rank(timed, "_us", rank)
-    return timed.select(
-        "transaction_id", "ts", F.when(F.col("_us") <= cut, F.lit("train")).otherwise(F.lit("test")).alias("split")
-    )
+    timed = current.where(F.col("ts").isNotNull()).select("transaction_id", "ts").checkpoint()
+    split = F.when(is_train(train_until(timed, train_fraction)), F.lit("train")).otherwise(F.lit("test"))
+    return timed.withColumn("split", split)
 
 
 def rebalance_classes(train: DataFrame, label: str = "fraud_result", ratio: int = 10, seed: int = 42) -> DataFrame:
@@ -150,6 +156,26 @@ def rebalance_classes(train: DataFrame, label: str = "fraud_result", ratio: int
     return frauds.unionByName(genuine)
 
 
+def repeatable_rebalance(
+    train: DataFrame, label: str = "fraud_result", key: str = "transaction_id", ratio: int = 10, seed: int = 42,
+) -> DataFrame:
+    """Like ``rebalance_classes``, but the same rows give the same sample however they are stored.
+
+    A hash of the key decides, without a shuffle: a fraud row comes R / F times,
+    rounded up or down by its hash; a genuine row stays if its hash is among
+    the lowest R / G. Rows without a label are left out. A missing class is an error.
+    """
+    f, g = train.agg(F.count_if(F.col(label) == 1), F.count_if(F.col(label) == 0)).first()
+    if f == 0 or g == 0:
+        raise ValueError(f"both classes are needed for training; frauds: {f}, genuine: {g}")
+    r = min(g, ratio * f)
+    chance = F.pmod(F.xxhash64(F.lit(seed), key), F.lit(1 << 32)) / float(1 << 32)
+    copies = F.when(F.col(label) == 1, F.floor(F.lit(r / f) + chance)).when(
+        F.col(label) == 0, (chance < r / g).cast("bigint")).otherwise(0)
+    repeated = train.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), copies.cast("int"))))
+    return repeated.drop("_copy")
+
+
 def weight_of_evidence(df: DataFrame, dims: Sequence[str], label: str = "fraud_result") -> DataFrame:
     """Weight of evidence and information value of each value of each dimension.
 

@@ -20,8 +20,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators import cleaning, distributions, evaluate, features, models, scorecard, segment
 from ledgerlens.operators.features import RFM_COLUMNS
-from ledgerlens.operators.ordering import exact_value_at_rank
-from ledgerlens.operators.txn_model_inputs import CHANNELS, PRODUCT_CATEGORIES
+from ledgerlens.operators.txn_model_inputs import CHANNELS, PRODUCT_CATEGORIES, is_train, train_until
 from ledgerlens.plans import customer_jobs, model_jobs, prep_jobs
 from ledgerlens.plans.io import read_written, table_exists, write_table
 from ledgerlens.plans.txn_jobs import CURRENT_TRANSACTIONS_SQL
@@ -85,12 +84,9 @@ def forward_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
     as high risk. No feature sees the time that the label comes from.
     """
     timed = clean_transactions(spark, data_dir).where("ts IS NOT NULL")
-    rows = timed.count()
-    cut = timed.where(F.col("ts") == exact_value_at_rank(timed, "ts", (4 * rows + 4) // 5)).select(
-        F.max(F.unix_micros("ts"))).first()[0]
-    is_later = F.unix_micros("ts") > F.lit(cut)
-    later = timed.where(is_later).groupBy("customer_id").agg(F.count("*").alias("later_transactions"))
-    table = features.customer_features(timed.where(~is_later)).join(later, "customer_id", "left").withColumn(
+    is_seen = is_train(train_until(timed))
+    later = timed.where(~is_seen).groupBy("customer_id").agg(F.count("*").alias("later_transactions"))
+    table = features.customer_features(timed.where(is_seen)).join(later, "customer_id", "left").withColumn(
         "later_transactions", F.coalesce("later_transactions", F.lit(0)))
     return write_table(
         spark, table.withColumn(LABEL, (F.col("later_transactions") == 0).cast("int")), "forward_training_table")
