@@ -1,11 +1,11 @@
 """Shards of near equal size by vector bin packing.
 
 Equal texts form a group. Each group weighs three things at once: bytes, tokens and
-rows. Placing one group after another on the driver would not scale, so groups are
-first hashed into a fixed number of parcels, whose weights Spark sums up. The driver
-places the parcels, heaviest first, each on the shard where the dot product of its
-weights with the free capacity is highest. A group too heavy for that, such as a text
-with very many copies, is spread over all parcels by document id.
+rows. A group goes, heaviest first, to the shard where the dot product of its weights
+with the free capacity is highest, of those with room for it. Heavy groups, of which
+there can only be a few for each shard, are placed one by one on the driver. All others
+are first hashed into a fixed number of parcels, whose weights Spark sums up, and the
+parcels are placed. Only a group that no shard has room for is spread, by document id.
 """
 
 from __future__ import annotations
@@ -17,18 +17,26 @@ from pyspark.sql import functions as F
 from ledgerlens.llm.storage import staged
 
 PARCELS = 4096
-SPLIT = 8
+HEAVY = 8  # a group with over 1/8 of a shard's bytes or rows is placed on its own
 SLOT_PARTS = 512
 
 
-def place(weights: np.ndarray, shards: int) -> np.ndarray:
-    """The shard of each row of ``weights``, balancing all columns jointly."""
-    share = weights / np.maximum(weights.sum(0), 1)
-    free = np.full((shards, weights.shape[1]), 1 / shards)
-    out = np.zeros(len(weights), int)
-    for i in np.argsort(-share.max(1), kind="stable"):
-        out[i] = np.argmax(free @ share[i])
-        free[out[i]] -= share[i]
+def place(weights: np.ndarray, free: np.ndarray, must: bool = True) -> np.ndarray:
+    """The shard of each row of ``weights``; ``free`` is each shard's capacity, and shrinks accordingly.
+
+    The first column matters most: where no shard has room in all columns, room in the first one decides,
+    and at last the most room in it. Without ``must``, such a row is left out instead, as -1.
+    """
+    out = np.full(len(weights), -1)
+    for i in np.argsort(-weights.max(1, initial=0), kind="stable"):
+        room = free >= weights[i]
+        fits = room.all(1)
+        if not fits.any():
+            if not must:
+                continue
+            fits = room[:, 0] if room[:, 0].any() else free[:, 0] == free[:, 0].max()
+        out[i] = np.argmax(np.where(fits, free @ weights[i], -np.inf))
+        free[out[i]] -= weights[i]
     return out
 
 
@@ -37,8 +45,8 @@ def balanced_shards(docs: DataFrame, shards: int) -> DataFrame:
 
     ``docs`` has ``doc_id`` and ``text``. Returns doc_id, size (bytes of the text in UTF-8 plus 1),
     text_crc32 (of those bytes; 0 for null and empty texts), shard (from 0) and slot (from 0 without
-    gaps within the shard). Documents with equal texts share a shard, unless they hold more than
-    an eighth of a shard's average bytes or rows; null and empty texts count as equal.
+    gaps within the shard). Documents with equal texts share a shard, unless no shard has room for
+    them all; null and empty texts count as equal.
     """
     text = F.coalesce("text", F.lit(""))
     narrow = staged(docs.select(
@@ -48,20 +56,28 @@ def balanced_shards(docs: DataFrame, shards: int) -> DataFrame:
         F.crc32(text.cast("binary")).alias("text_crc32"),
         F.xxhash64(text).alias("text_hash"),
     ), "document-sizes")
-    totals = narrow.agg(F.sum("size"), F.count("*")).first()
-    # few groups can be this heavy: 2 * SPLIT for each shard
-    heavy = (
-        narrow.groupBy("text_hash").agg(F.sum("size").alias("bytes"), F.count("*").alias("rows"))
-        .where((F.col("rows") > 1) & ((F.col("bytes") > (totals[0] or 0) / shards / SPLIT) | (F.col("rows") > totals[1] / shards / SPLIT)))
-        .select("text_hash", F.lit(True).alias("heavy"))
-    )
-    key = F.when(F.col("heavy"), F.xxhash64("doc_id", "text_hash")).otherwise(F.xxhash64("text_hash"))
-    parted = narrow.join(F.broadcast(heavy), "text_hash", "left").withColumn("parcel", F.pmod(key, F.lit(PARCELS)))
-    sums = parted.groupBy("parcel").agg(F.sum("size"), F.sum("tokens"), F.count("*")).orderBy("parcel").collect()
-    weights = np.array([tuple(r)[1:] for r in sums], float).reshape(-1, 3)
-    placed = [(int(r[0]), int(s)) for r, s in zip(sums, place(weights, shards))]
     spark = docs.sparkSession
-    where = spark.createDataFrame(placed, "parcel long, shard int")
+    weigh = [F.sum("size").alias("bytes"), F.sum("tokens").alias("tokens"), F.count("*").alias("rows")]
+    totals = np.array([x or 0 for x in narrow.agg(*weigh).first()], float)
+    shares = lambda rows: np.array([tuple(r)[1:] for r in rows], float).reshape(-1, 3) / np.maximum(totals, 1)
+    free = np.full((shards, 3), 1 / shards)
+
+    least = totals / shards / HEAVY
+    heavy = narrow.groupBy("text_hash").agg(*weigh).where(
+        (F.col("rows") > 1) & ((F.col("bytes") > least[0]) | (F.col("rows") > least[2]))
+    ).orderBy("text_hash").collect()  # at most 2 * HEAVY for each shard
+    own = [(r["text_hash"], int(s)) for r, s in zip(heavy, place(shares(heavy), free, must=False))]
+    own = spark.createDataFrame(own, "text_hash long, own_shard int")
+
+    # A heavy group that no shard has room for has -1 here, and goes to the parcels by document.
+    # Groups placed above are parcels of their own, numbered below 0 by their shard.
+    key = F.when(F.col("own_shard") == -1, F.xxhash64("doc_id", "text_hash")).otherwise(F.xxhash64("text_hash"))
+    parted = narrow.join(F.broadcast(own), "text_hash", "left").withColumn(
+        "parcel", F.when(F.coalesce("own_shard", F.lit(-1)) == -1, F.pmod(key, F.lit(PARCELS))).otherwise(
+            -1 - F.col("own_shard")))
+    sums = parted.where("parcel >= 0").groupBy("parcel").agg(*weigh).orderBy("parcel").collect()
+    placed = [(int(r["parcel"]), int(s)) for r, s in zip(sums, place(shares(sums), free))]
+    where = spark.createDataFrame(placed + [(-1 - s, s) for s in range(shards)], "parcel long, shard int")
     sharded = parted.join(F.broadcast(where), "parcel").withColumn(
         "part", F.pmod(F.xxhash64("doc_id"), F.lit(SLOT_PARTS)))
     # slots: rows before this part of the shard, and then the place within the part

@@ -136,6 +136,19 @@ def test_shards_are_balanced_and_slots_have_no_gaps(spark):
     assert all(len(s) == 1 for text, s in groups.items() if text != b"same text")
 
 
+def test_copies_share_a_shard_as_long_as_one_has_room(spark):
+    rng = random.Random(7)
+    copies = {"short": 700, "a longer text " * 9: 500, "c" * 60: 500, "d" * 40: 300, "everywhere": 1400}
+    texts = [t for t, n in copies.items() for _ in range(n)] + [f"{i} " * rng.randint(1, 40) for i in range(2500)]
+    rows = sharding.balanced_shards(spark.createDataFrame(enumerate(texts), "doc_id long, text string"), 5).collect()
+    found, sizes = defaultdict(set), Counter()
+    for r in rows:
+        found[texts[r["doc_id"]]].add(r["shard"])
+        sizes[r["shard"]] += r["size"]
+    assert {t for t, shards in found.items() if len(shards) > 1} == {"everywhere"}  # over a fifth of all rows
+    assert len(rows) == len(texts) and max(sizes.values()) < 1.03 * min(sizes.values())
+
+
 def test_shards_of_an_empty_table(spark):
     assert sharding.balanced_shards(spark.createDataFrame([], "doc_id long, text string"), 4).count() == 0
 
