@@ -46,7 +46,7 @@ def balanced_shards(docs: DataFrame, shards: int) -> DataFrame:
     ``docs`` has ``doc_id`` and ``text``. Returns doc_id, size (bytes of the text in UTF-8 plus 1),
     text_crc32 (of those bytes; 0 for null and empty texts), shard (from 0) and slot (from 0 without
     gaps within the shard). Documents with equal texts share a shard, unless no shard has room for
-    them all; null and empty texts count as equal.
+    all their bytes, tokens and rows; null and empty texts count as equal.
     """
     text = F.coalesce("text", F.lit(""))
     narrow = staged(docs.select(

@@ -138,7 +138,7 @@ def test_shards_are_balanced_and_slots_have_no_gaps(spark):
 
 def test_copies_share_a_shard_as_long_as_one_has_room(spark):
     rng = random.Random(7)
-    copies = {"short": 700, "a longer text " * 9: 500, "c" * 60: 500, "d" * 40: 300, "everywhere": 1400}
+    copies = {"short": 700, "a-longer-text-" * 9: 500, "c" * 60: 500, "d" * 40: 300, "everywhere": 1400}
     texts = [t for t, n in copies.items() for _ in range(n)] + [f"{i} " * rng.randint(1, 40) for i in range(2500)]
     rows = sharding.balanced_shards(spark.createDataFrame(enumerate(texts), "doc_id long, text string"), 5).collect()
     found, sizes = defaultdict(set), Counter()
