@@ -8,6 +8,9 @@ distance of whole vectors from below. As the inner product is half of
 takes few long segments first, then more and shorter ones, and computes the exact
 product only for rows that may still enter a query's best k. The result equals that
 of a full scan.
+
+Similar rows are searched together, so that a query skips whole steps of rows unlike
+it. That saves most products where vectors form clusters, and few where they don't.
 """
 
 from __future__ import annotations
@@ -22,8 +25,8 @@ from pyspark.sql import functions as F
 from ledgerlens.llm.vectors import matrix, usable_vectors
 
 BLOCK_ROWS = 8192
-STEP_ROWS = 512
-SEGMENTS = (4, 16)
+STEP_ROWS = 128
+SEGMENTS = (4, 16, 64)
 
 
 def segment_statistics(x: np.ndarray, segments: int) -> np.ndarray:
@@ -36,24 +39,56 @@ def segment_statistics(x: np.ndarray, segments: int) -> np.ndarray:
     return np.concatenate([means * scale, deviations * scale], 1)
 
 
+def products(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """Exact inner products of all queries with all vectors."""
+    return queries @ vectors.T
+
+
+def similar_together(statistics: np.ndarray) -> np.ndarray:
+    """An order of the rows in which those nearest to the same of some evenly picked rows are neighbours."""
+    picked = statistics[::STEP_ROWS]
+    return np.argsort(np.argmax(statistics @ picked.T - (picked**2).sum(1) / 2, axis=1), kind="stable")
+
+
+def reached_by(
+    query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, bounds: np.ndarray, k: int
+) -> np.ndarray:
+    """A score that at least ``k`` rows reach for each query: the lowest of the k + 1 rows with the
+    highest bounds, the query's own row left out."""
+    if len(ids) <= k:
+        return np.full(len(queries), -np.inf)
+    likely = np.argpartition(bounds, len(ids) - k - 1, axis=1)[:, -k - 1:]
+    scores = np.einsum("qd,qkd->qk", queries, vectors[likely])
+    return np.where(ids[likely] == query_ids[:, None], np.inf, scores).min(1)
+
+
 def best_in_block(
     query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(query id, id, score) of each query's best ``k`` rows of the block and all ties with the last."""
-    levels = [(segment_statistics(queries, s), segment_statistics(vectors, s)) for s in SEGMENTS]
+    # statistics as wide as the vectors themselves would save nothing
+    segments = [s for s in SEGMENTS if 2 * s < queries.shape[1]] or SEGMENTS[:1]
+    order = similar_together(segment_statistics(vectors, segments[-1])) if len(ids) else np.arange(0)
+    ids, vectors = ids[order], vectors[order]
+    levels = [(segment_statistics(queries, s), segment_statistics(vectors, s)) for s in segments]
     slack = 1e-9 * (1 + np.abs(queries).max(initial=0) * np.abs(vectors).max(initial=0) * queries.shape[1])
+    reached = np.concatenate([np.zeros(0)] + [
+        reached_by(query_ids[i:i + STEP_ROWS], queries[i:i + STEP_ROWS], ids, vectors,
+                   levels[-1][0][i:i + STEP_ROWS] @ levels[-1][1].T, k)
+        for i in range(0, len(queries), STEP_ROWS)]) - slack
     best = np.full((len(queries), k), -np.inf)
     found = []
     for at in range(0, len(ids), STEP_ROWS):
         rows, asking = np.arange(at, min(at + STEP_ROWS, len(ids))), np.arange(len(queries))
         for of_queries, of_rows in levels:
-            open_ = of_queries[asking] @ of_rows[rows].T + slack >= best[asking, :1]
+            needed = np.maximum(best[asking, 0], reached[asking])[:, None]
+            open_ = of_queries[asking] @ of_rows[rows].T + slack >= needed
             rows, asking = rows[open_.any(0)], asking[open_.any(1)]
             if not len(rows):
                 break
         if not len(rows):
             continue
-        scores = queries[asking] @ vectors[rows].T
+        scores = products(queries[asking], vectors[rows])
         scores[query_ids[asking, None] == ids[rows]] = -np.inf
         pool = np.concatenate([best[asking], scores], 1)
         best[asking] = np.sort(np.partition(pool, pool.shape[1] - k, 1)[:, -k:], 1)

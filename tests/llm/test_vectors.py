@@ -114,3 +114,25 @@ def test_components(spark, links):
             low = min(want.get(a, a), want.get(b, b))
             want = {n: low if c in (want.get(a, a), want.get(b, b)) else c for n, c in (want | {a: want.get(a, a), b: want.get(b, b)}).items()}
     assert got == want
+
+
+def test_search_of_clusters_computes_few_products(monkeypatch):
+    rng = np.random.default_rng(8)
+    centres = rng.normal(size=(20, 64))
+    vectors = np.floor(64 * (centres[rng.integers(0, 20, 6000)] + 0.2 * rng.normal(size=(6000, 64))))
+    vectors[100:130] = vectors[99]  # ties
+    ids = np.arange(6000)
+    computed = []
+
+    def counted(queries, rows):
+        computed.append(len(queries) * len(rows))
+        return queries @ rows.T
+
+    monkeypatch.setattr(vector_search, "products", counted)
+    query, row, score = vector_search.best_in_block(ids[::20], vectors[::20], ids, vectors, 20)
+    everything = vectors[::20] @ vectors.T
+    everything[np.arange(300), ids[::20]] = -np.inf
+    least = np.sort(everything, axis=1)[:, -20]
+    want = {(q * 20, r): everything[q, r] for q, r in zip(*np.nonzero(everything >= least[:, None]))}
+    assert dict(zip(zip(query.tolist(), row.tolist()), score)) == want
+    assert sum(computed) < 0.25 * everything.size
