@@ -8,9 +8,10 @@ dividing its output by a fitted temperature makes the probabilities match the
 observed shares.
 
 Words are runs of letters, of digits or of symbols. They are hashed into ``WORDS``
-rows, so that the vectors have a fixed size of 2 MB whatever the vocabulary. A few
-more dimensions hold the shares of upper-case words, symbols, digits and words that
-repeat the one before.
+rows, so that the vectors have a fixed size of 4 MB whatever the vocabulary. Every
+word comes with a mark: letters, digits or symbols, in upper case or not, and whether
+it repeats the word before. Marks have random vectors of their own, which are pooled
+with those of the words.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ from ledgerlens.llm.storage import staged
 from ledgerlens.llm.words import hash_pieces, in_word, mix, text_chunks
 
 WORDS = 1 << 14
-WIDTH = 32
+WIDTH = 64
 MARKS = 16
 TRAIN_ROWS = 20_000
 HIDDEN = 32
@@ -35,8 +36,8 @@ _PART = 256
 
 
 def _index_vectors() -> tuple[np.ndarray, np.ndarray]:
-    """For each word row, the four dimensions of its random vector that are not 0, and their signs."""
-    bits = mix(np.arange(1, 4 * WORDS + 1, dtype=np.uint64)).reshape(WORDS, 4)
+    """The four dimensions of each random vector that are not 0, and their signs: word rows, then marks."""
+    bits = mix(np.arange(1, 4 * (WORDS + MARKS) + 1, dtype=np.uint64)).reshape(-1, 4)
     return (bits % np.uint64(WIDTH)).astype(np.int64), np.where(bits >> np.uint64(63), 1, -1).astype(np.int32)
 
 
@@ -96,7 +97,7 @@ def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def word_vectors(docs: DataFrame) -> np.ndarray:
-    """Vectors of all word rows from the neighbours of every word in ``docs``."""
+    """Vectors of all word rows, from the neighbours of every word in ``docs``, and of all marks."""
     summed = (
         docs.select("text").mapInArrow(_count_contexts, "part long, sums binary")
         .repartition(F.col("part")).mapInArrow(_add_up, "part long, sums binary").toArrow()
@@ -104,10 +105,10 @@ def word_vectors(docs: DataFrame) -> np.ndarray:
     use = np.zeros((WORDS // _PART, _PART * WIDTH))
     for part, raw in zip(summed["part"].to_pylist(), summed["sums"].to_pylist()):
         use[part] = np.frombuffer(raw, np.int64)
-    use = use.reshape(WORDS, WIDTH)
+    use = np.concatenate([use.reshape(WORDS, WIDTH), np.zeros((MARKS, WIDTH))])
     place, sign = _index_vectors()
     own = np.zeros_like(use)
-    np.add.at(own, (np.arange(WORDS)[:, None], place), sign)
+    np.add.at(own, (np.arange(len(own))[:, None], place), sign)
     unit = lambda x: x / np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-12)
     return (unit(use) + unit(own)).astype(np.float32)
 
@@ -118,12 +119,12 @@ def _pool(vectors: np.ndarray):
             for row, end, data, offsets in text_chunks(batch["text"], 1 << 19):
                 word, mark, text = pieces(data, offsets)
                 n = end - row
-                out = np.zeros((n, WIDTH + MARKS), np.float32)
+                out = np.zeros((n, WIDTH), np.float32)
                 counts = np.bincount(text, minlength=n)
                 full = np.flatnonzero(counts)
                 if len(full):
-                    out[full, :WIDTH] = np.add.reduceat(vectors[word], np.searchsorted(text, full), axis=0)
-                    out[:, WIDTH:] = np.bincount(text * MARKS + mark, minlength=n * MARKS).reshape(n, MARKS)
+                    out[full] = np.add.reduceat(vectors[word], np.searchsorted(text, full), axis=0)
+                    out += np.bincount(text * MARKS + mark, minlength=n * MARKS).reshape(n, MARKS) @ vectors[WORDS:]
                     out[full] /= counts[full, None]
                 yield pa.record_batch({
                     "doc_id": batch["doc_id"].slice(row, n),
@@ -197,7 +198,7 @@ def quality_scores(docs: DataFrame, labels: DataFrame, threshold: float = 0.7) -
     share = min(1.0, TRAIN_ROWS / max(rows, 1))
     chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20)))
     sample = features.join(chosen, "doc_id").toArrow().sort_by("doc_id")
-    read = lambda column: np.frombuffer(b"".join(column.to_pylist()), np.float32).reshape(-1, WIDTH + MARKS)
+    read = lambda column: np.frombuffer(b"".join(column.to_pylist()), np.float32).reshape(-1, WIDTH)
     wanted = sample["quality"].to_numpy()
     net = fit_network(read(sample["features"]).astype(float), wanted) if len(np.unique(wanted)) == 2 else None
     usual = float(wanted.mean()) if len(wanted) else 0.5
