@@ -18,7 +18,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.operators import cleaning, distributions, evaluate, features, models, scorecard, segment
+from ledgerlens.operators import cleaning, distributions, evaluate, explanations, features, models, scorecard, segment
 from ledgerlens.operators.features import RFM_COLUMNS
 from ledgerlens.operators.txn_model_inputs import CHANNELS, PRODUCT_CATEGORIES, is_train, train_until
 from ledgerlens.plans import customer_jobs, model_jobs, prep_jobs
@@ -238,6 +238,18 @@ def segment_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce("outliers", F.lit(0)).alias("outliers"), "measure_rank", "risk_score", LABEL)
 
 
+def score_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each feature adds to every customer's score from the registered model; writes ``score_explanations``."""
+    state = _ensure_trained(spark, data_dir)
+    run = model_jobs.registered_run(spark, _experiment(state))
+    customers = write_table(
+        spark, features.customer_features(clean_transactions(spark, data_dir)), "explained_customers")
+    labelled = customers.join(read_written(spark, _labels(state)).select("customer_id", LABEL), "customer_id")
+    train = evaluate.stratified_split(labelled, LABEL).where("split = 'train'")
+    return write_table(
+        spark, explanations.explain_scores(run["model_path"], customers, train, MODEL_FEATURES), "score_explanations")
+
+
 def score_merged_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every customer with the registered model after the landing files are merged.
 

@@ -60,6 +60,11 @@ def test_training_registers_a_model_that_scores_without_fitting(spark, sf0001, m
     assert all(0 <= p <= 1 and label == (p > 0.5) for _, p, label, _ in first)
     assert {r["model_run_id"] for r in read_written(spark, "customer_score_history").collect()} <= {r["run_id"] for r in runs}
 
+    parts = risk_jobs.score_explanations(spark, sf0001).toPandas()
+    sums = parts.groupby("customer_id").agg({"contribution": "sum", "base_value": "first", "score": "first", "feature": "nunique"})
+    assert len(parts) == 10 * len(sums) and set(sums["feature"]) == {10} and parts["base_value"].nunique() == 1
+    assert (sums["base_value"] + sums["contribution"] - sums["score"]).abs().max() < 1e-6
+
     report = risk_jobs.segment_report(spark, sf0001).collect()
     assert len(report) == 9
     assert len({r["cluster"] for r in report if r["is_high_risk"] == 1}) == 1
