@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlens.operators import features
-from ledgerlens.plans.io import new_version_path, read_written, table_exists, write_table
+from ledgerlens.plans.feed_state import feed_state
+from ledgerlens.plans.io import new_version_path, write_table
 from ledgerlens.session import table_path
 from ledgerlens.sources import csv_io, landing, transactions
 from ledgerlens.sources.tables import read_feed, read_table
@@ -132,27 +133,14 @@ def feed_fingerprint(spark: SparkSession, df: DataFrame) -> str:
 def refresh_customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer features over the merged table, recomputing only customers whose rows changed.
 
-    The stored state (per-customer aggregates of the current transactions,
-    with each customer's latest ``ts``) is kept per feed fingerprint: while
-    the feed's files are unchanged, later runs reuse it instead of
-    re-aggregating the feed. Customers touched by the landing files - those of
-    a landing row and those whose replaced row belonged to them - are
-    aggregated again from the merged table and merged into the stored state by
-    customer_id. Recency of all customers is then recomputed from the new
-    snapshot without re-aggregating. Writes ``customer_features_merged``.
+    The current transactions and per-customer aggregates of the feed are stored
+    and brought up to date from new feed files only. Customers touched by the
+    landing files - those of a landing row and those whose replaced row belonged
+    to them - are aggregated again from the merged table and merged into the
+    stored state by customer_id. Recency of all customers is then recomputed from
+    the new snapshot without re-aggregating. Writes ``customer_features_merged``.
     """
-    feed = read_feed(spark, data_dir)
-    fingerprint = feed_fingerprint(spark, feed)
-    current_name = f"transactions_current_by_feed/{fingerprint}"
-    state_name = f"customer_feature_state_by_feed/{fingerprint}"
-    if table_exists(spark, current_name) and table_exists(spark, state_name):
-        current = read_written(spark, current_name)
-        stored = read_written(spark, state_name)
-    else:
-        current = write_table(spark, transactions.current_transactions(feed), current_name)
-        stored = write_table(
-            spark, features.customer_feature_state(current).where("customer_id IS NOT NULL"), state_name
-        )
+    current, stored = feed_state(spark, data_dir)
     merged = merge_landing(spark, data_dir, current)
 
     landed = merged.where(F.col("source") == "landing").select("transaction_id", "customer_id")

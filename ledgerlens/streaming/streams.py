@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlens.functions.timeparts import MICROS_PER_DAY
+from ledgerlens.plans.feed_state import fold_batch
 from ledgerlens.sources import landing
 from ledgerlens.sources import requests as req
 from ledgerlens.streaming.sinks import batch_writer, read_appended, read_latest, write_batch
@@ -142,6 +143,24 @@ def features_from_stream_state(spark: SparkSession, state_path: str) -> DataFram
     )
 
 
+def start_current_feature_stream(
+    feed: DataFrame, name: str, checkpoint: str, available_now: bool = True, wait: bool = True
+) -> StreamingQuery:
+    """Keep customer features of the current transactions: a correction takes back the version it replaces.
+
+    The tables are kept under ``name`` and read with ``feed_state.kept_features``. They don't depend on the order
+    of arrival, and a micro-batch that is run again after a stop changes nothing.
+    """
+    def process(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            fold_batch(name, batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    return _run(_start(feed.writeStream.foreachBatch(process), checkpoint, available_now), wait)
+
+
 # ---------------------------------------------------------------- fraud rates
 
 
@@ -233,6 +252,7 @@ __all__ = [
     "fraud_rates_from_stream_state",
     "latest_scores",
     "read_appended",
+    "start_current_feature_stream",
     "start_customer_feature_stream",
     "start_fraud_rate_stream",
     "start_landing_ingest",

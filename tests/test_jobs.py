@@ -266,11 +266,12 @@ def test_update_sink_compaction_keeps_current_rows(spark, tmp_path):
 
 
 def test_refresh_reuses_stored_state_for_an_unchanged_feed(spark, sf001):
+    from ledgerlens.plans.feed_state import ledger_name
     from ledgerlens.plans.io import latest_version
 
     first = _bag(customer_jobs.refresh_customer_features(spark, sf001))
-    fp = customer_jobs.feed_fingerprint(spark, read_feed(spark, sf001))
-    stored = latest_version(spark, f"customer_feature_state_by_feed/{fp}")
+    names = [ledger_name(sf001) + part for part in ("", "_transactions", "_customers")]
+    stored = [latest_version(spark, name) for name in names]
     second = _bag(customer_jobs.refresh_customer_features(spark, sf001))
     assert first == second
-    assert latest_version(spark, f"customer_feature_state_by_feed/{fp}") == stored
+    assert None not in stored and [latest_version(spark, name) for name in names] == stored
