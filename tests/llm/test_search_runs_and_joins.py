@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 
@@ -97,7 +98,9 @@ def test_collapsed_texts(spark):
 def test_digests_name_the_run_with_most_repeats(spark):
     texts = ["a " * 8 + "b c " * 5 + "d", "a b " * 4 + "x " + "c d " * 4, "none"]
     rows = jobs.run_digests(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
-    assert [tuple(r)[1:6] for r in rows] == [(2, 0, 1, 8, 8000), (2, 0, 2, 8, 4000), (0, None, None, None, None)]
+    assert [tuple(r)[1:6] for r in rows] == [(2, 0, 8, 1, 8000), (2, 0, 8, 2, 4000), (0, None, None, None, None)]
+    lines = ["0,8,1\n8,10,2\n", "0,8,2\n9,8,2\n", ""]
+    assert [r["runs_sha256"] for r in rows] == [hashlib.sha256(x.encode()).hexdigest() for x in lines]
 
 
 def test_joined_halves_equal_the_library(spark):
