@@ -32,6 +32,19 @@ def test_activity_before_a_transaction(spark):
     }
 
 
+def test_velocity_of_a_busy_day_uses_running_sums(spark):
+    # one customer with a transaction every second for two days, made up for the test
+    tx = spark.range(172_800).selectExpr(
+        "cast(id as string) as transaction_id", "'busy' as customer_id", "timestamp_seconds(864000 + id) as ts", "id as value")
+    found = cleaning.transaction_velocity(tx)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "-86400000000" not in plan  # a frame that slides over a day's rows reads them again for each row
+    wrong = found.selectExpr("cast(transaction_id as long) as i", "*").where(
+        "transactions_24h != least(i, 86400) OR value_24h != least(i, 86400) * (2 * i - least(i, 86400) - 1) / 2"
+        " OR seconds_since_previous != 1")
+    assert found.count() == 172_800 and wrong.count() == 0
+
+
 @pytest.mark.parametrize("folder", ["odd_dir", "sf001"])
 @pytest.mark.parametrize("job, sql", [
     (risk_jobs.clean_transactions, risk_jobs.CLEAN_TRANSACTIONS_SQL),
