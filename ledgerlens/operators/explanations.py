@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -59,27 +60,29 @@ class Trees:
         return parts
 
 
-def read_trees(spark: SparkSession, model_path: str, classifier) -> Trees:
-    """The trees of a saved forest or of saved boosted trees, with node values weighted as in the score.
+def read_trees(spark: SparkSession, model_path: str, classifiers: Sequence) -> Trees:
+    """The trees of saved forests of equal size or of saved boosted trees, with node values weighted as in the score.
 
-    A node of a forest is worth its share of class 1 divided by the number of trees; a node of boosted
+    A node of a forest is worth its share of class 1 divided by the number of all trees; a node of boosted
     trees is worth twice its prediction times the tree's weight, which makes the sum the log-odds.
     Splits must be on numbers, as they are for all models of this library.
     """
     node = F.col("nodeData")
-    nodes = spark.read.parquet(f"{model_path}/stages/*_{classifier.uid}/data").select(
-        F.col("treeID").alias("tree"), node["id"].alias("id"), node["leftChild"].alias("left"),
+    saved = [spark.read.parquet(f"{model_path}/stages/*_{c.uid}/data").withColumn("forest", F.lit(i))
+             for i, c in enumerate(classifiers)]
+    nodes = reduce(DataFrame.unionByName, saved).select(
+        "forest", F.col("treeID").alias("tree"), node["id"].alias("id"), node["leftChild"].alias("left"),
         node["rightChild"].alias("right"), node["split"]["featureIndex"].alias("feature"),
         F.get(node["split"]["leftCategoriesOrThreshold"], 0).alias("threshold"), node["prediction"].alias("prediction"),
         F.get(node["impurityStats"], 1).alias("ones"), F.aggregate(node["impurityStats"], F.lit(0.0), lambda a, b: a + b).alias("all"),
-    ).toPandas().sort_values(["tree", "id"])
-    tree = nodes["tree"].to_numpy()
-    roots = np.flatnonzero(nodes["id"].to_numpy() == 0)
+    ).toPandas().sort_values(["forest", "tree", "id"])
+    is_root = nodes["id"].to_numpy() == 0
+    tree, roots = np.cumsum(is_root) - 1, np.flatnonzero(is_root)
     first = roots[tree]
-    if isinstance(classifier, RandomForestClassificationModel):
+    if isinstance(classifiers[0], RandomForestClassificationModel):
         value = (nodes["ones"] / nodes["all"]).to_numpy() / len(roots)
     else:
-        value = 2 * nodes["prediction"].to_numpy() * np.array(classifier.treeWeights)[tree]
+        value = 2 * nodes["prediction"].to_numpy() * np.array(classifiers[0].treeWeights)[tree]
     feature = np.where(nodes["left"] >= 0, nodes["feature"], -1).astype(int)
     return Trees(roots, feature, nodes["threshold"].to_numpy(), first + nodes["left"].to_numpy(),
                  first + nodes["right"].to_numpy(), value)
@@ -96,10 +99,11 @@ def explain_scores(
     """
     spark = customers.sparkSession
     model: PipelineModel = load_pipeline(model_path)
+    forests = [s for s in model.stages if isinstance(s, RandomForestClassificationModel)]
     classifier = model.stages[-1]
     x, raw = vector_to_array(F.col("_features")), vector_to_array(F.col("rawPrediction"))[1]
     probability = vector_to_array(F.col("probability"))[1]
-    if isinstance(classifier, RandomForestClassificationModel):
+    if forests:
         score = probability
     else:
         score = 2 * raw if isinstance(classifier, GBTClassificationModel) else raw
@@ -114,7 +118,7 @@ def explain_scores(
         parts = F.array(*[F.lit(c) * (F.col("x")[i] - F.lit(m)) for i, (c, m) in enumerate(zip(weights, means))])
         explained = scored.withColumn("parts", parts)
     else:
-        trees = read_trees(spark, model_path, classifier)
+        trees = read_trees(spark, model_path, forests or [classifier])
         base = trees.base
 
         def explain(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

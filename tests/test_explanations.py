@@ -46,6 +46,17 @@ def test_parts_add_up_to_the_score(spark, tmp_path, kind):
     assert [p["contribution"] for p in found["copy"].values()] == [p["contribution"] for p in found["c0"].values()]
 
 
+def test_parts_add_up_over_several_forests(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(models, "ROWS_FOR_FORESTS", 1)
+    rng = random.Random(4)
+    rows = [(f"c{i}", rng.random(), rng.random(), 7.0, int(rng.random() < 0.5)) for i in range(100)]
+    want, found = explained(spark, str(tmp_path / "model"), "random_forest", rows)
+    assert found.keys() == want.keys()
+    for customer, parts in found.items():
+        total = parts["late"]["base_value"] + sum(p["contribution"] for p in parts.values())
+        assert total == pytest.approx(want[customer], abs=1e-6)
+
+
 def test_each_split_counts_for_its_feature():
     # split on feature 1 at 5, then its lower side on feature 0 at 2; the second tree is a leaf
     trees = Trees(roots=np.array([0, 5]), feature=np.array([1, 0, -1, -1, -1, -1]), threshold=np.array([5.0, 2, 0, 0, 0, 0]),

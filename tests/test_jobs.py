@@ -7,6 +7,8 @@ import os
 import tempfile
 
 import numpy as np
+import pytest
+from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import evaluate, features, models, segment, txn_model_inputs
@@ -131,6 +133,23 @@ def test_forest_learns_nonlinear_rule_and_reloads(spark, tmp_path):
     assert a == b
 
 
+def test_forest_averages_a_hundred_trees_grown_side_by_side(spark, monkeypatch):
+    monkeypatch.setattr(models, "ROWS_FOR_FORESTS", 200)
+    rng = np.random.default_rng(2)
+    x = rng.uniform(-1, 1, size=(200, 2))
+    rows = [(i, float(a), float(b), int(a + b + e > 0)) for i, ((a, b), e) in enumerate(zip(x, rng.normal(0, 0.5, 200)))]
+    table = spark.createDataFrame(rows, "n int, a double, b double, y int")
+    model = models.fit_candidate(table, ["a", "b"], "y", "random_forest")
+    forests = [s for s in model.stages if isinstance(s, RandomForestClassificationModel)]
+    assert [f.getNumTrees for f in forests] == [10] * 10
+    trees = [t.toDebugString.split("\n", 1)[1] for f in forests for t in f.trees]
+    assert len(set(trees)) == 100
+    first = model.stages[1].transform(table).first()
+    each = [f.predictProbability(first["_features"])[1] for f in forests]
+    found = models.score(model, table.where("n = 0"), ["n"]).first()
+    assert found["probability"] == pytest.approx(sum(each) / 10)
+
+
 def test_chronological_split_and_rebalance(spark, sf001):
     split = txn_jobs.chronological_split(spark, sf001)
     m = split.count()
