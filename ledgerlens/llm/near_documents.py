@@ -12,8 +12,8 @@ trees as it takes to find such pairs with the asked recall at the deepest level.
 Large groups of near-copies would go through many nodes, so every large node is also compared
 with one of its documents, its leader. Those that agree with the leader in enough coordinates
 are its candidates and leave the node. What remains could only pair with them if it agrees with
-the leader in some of these coordinates as well; if few documents do, they become candidates of
-the leader too, and if many do, the node is left as it is. Documents that still share a large
+the leader in some of these coordinates as well; if few documents do, they are compared with all
+that leave, and if many do, the node is left as it is. Documents that still share a large
 node at the last level agree in so many coordinates that all are candidates of each other.
 
 Candidates only decide which documents are compared: a link needs the full
@@ -44,6 +44,7 @@ COORDINATES = 64
 BRANCHING = 1.5
 RECALL = 0.999
 SMALL_NODE = 48
+PART_ROWS = 20_000
 MAX_DEPTH = 6
 BLOCK_BYTES = 1 << 21
 FILTER_BITS = 23
@@ -178,6 +179,39 @@ def _compare_nodes(threshold: float):
     return run
 
 
+def _compare_beside(threshold: float):
+    """Compare the documents that leave a node with the few beside them; those come first in each part of a node.
+
+    Yields a link for each pair whose sketches agree enough.
+    """
+    needed = _needed(threshold)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        here, few, few_ids = None, [], []
+        for batch in batches:
+            for at in range(0, batch.num_rows, 1000):
+                rows = batch.slice(at, 1000)
+                node, part, ids = (rows[c].to_numpy() for c in ("node", "part", "doc_id"))
+                near = rows["near"].to_numpy(zero_copy_only=False)
+                least = np.frombuffer(b"".join(rows["least"].to_pylist()), np.uint32).reshape(-1, COORDINATES)
+                found_a, found_b = [], []
+                starts = np.flatnonzero(np.r_[True, (node[1:] != node[:-1]) | (part[1:] != part[:-1])])
+                for start, end in zip(starts, [*starts[1:], len(ids)]):
+                    if here != (node[start], part[start]):
+                        here, few, few_ids = (node[start], part[start]), [], []
+                    first = start + int((~near[start:end]).sum())
+                    few.extend(least[start:first])
+                    few_ids.extend(ids[start:first])
+                    for other, other_id in zip(few, few_ids):
+                        close = ids[first:end][(least[first:end] == other).sum(1) >= needed]
+                        found_a.append(close)
+                        found_b.append(np.full(len(close), other_id))
+                if found_a:
+                    yield pa.record_batch({"a": np.concatenate(found_a), "b": np.concatenate(found_b)})
+
+    return run
+
+
 def _candidate_groups(sketches: DataFrame, threshold: float, trees: int) -> DataFrame:
     """(node, component): groups of documents outside which no document has a candidate."""
     sketches = sketches.select("doc_id", "least")
@@ -185,7 +219,7 @@ def _candidate_groups(sketches: DataFrame, threshold: float, trees: int) -> Data
     needed = _needed(threshold)
     at_random = F.xxhash64("doc_id", "node")
     nodes = sketches.mapInArrow(_branch(trees, threshold), below)
-    small, links = [], []
+    small, beside, links = [], [], []
     for depth in range(1, MAX_DEPTH + 1):
         nodes = staged(nodes, "nodes")
         sizes = nodes.groupBy("node").agg(
@@ -197,14 +231,19 @@ def _candidate_groups(sketches: DataFrame, threshold: float, trees: int) -> Data
             small.append(few)
             links.append(many.select(F.col("doc_id").alias("a"), F.col("leader").alias("b")))
             break
-        many = staged(many.select("node", "doc_id", "leader", _agreeing().alias("agreeing")), "large-nodes")
+        many = staged(many.select("node", "size", "doc_id", "leader", _agreeing().alias("agreeing")), "large-nodes")
         # candidates of the leader's candidates agree with the leader in at least this many
         related = F.col("agreeing") >= 2 * needed - COORDINATES
         near = F.col("agreeing") >= needed
-        crowded = many.where(related & ~near).groupBy("node").count().where(F.col("count") > SMALL_NODE)
-        many = many.join(crowded, "node", "left")
-        links.append(many.where(F.col("count").isNull() & related).select(F.col("doc_id").alias("a"), F.col("leader").alias("b")))
-        rest = many.where(F.col("count").isNotNull() | ~near).select("node", "doc_id")
+        others = staged(many.where(related & ~near).groupBy("node").count(), "related")
+        crowded = others.where(F.col("count") > SMALL_NODE).select("node")
+        leaving = many.where(near).join(crowded, "node", "left_anti")
+        links.append(leaving.select(F.col("doc_id").alias("a"), F.col("leader").alias("b")))
+        parts = F.ceil(F.col("size") / PART_ROWS)
+        part = F.when(near, F.array(F.pmod(F.xxhash64("doc_id"), parts))).otherwise(F.sequence(F.lit(0).cast("long"), parts - 1))
+        beside.append(many.where(related).join(others.where(F.col("count") <= SMALL_NODE).select("node"), "node").select(
+            "node", F.explode(part).alias("part"), "doc_id", near.alias("near")))
+        rest = many.where(~near).unionByName(many.where(near).join(crowded, "node", "left_semi")).select("node", "doc_id")
         if depth == 1:
             rest = rest.unionByName(few)
         else:
@@ -216,7 +255,13 @@ def _candidate_groups(sketches: DataFrame, threshold: float, trees: int) -> Data
         .sortWithinPartitions("node", "doc_id")
         .mapInArrow(_compare_nodes(threshold), "a long, b long")
     )
-    return connected_components(reduce(DataFrame.unionByName, links, compared))
+    compared_beside = (
+        reduce(DataFrame.unionByName, beside).join(sketches, "doc_id")
+        .repartition("node", "part")
+        .sortWithinPartitions("node", "part", "near")
+        .mapInArrow(_compare_beside(threshold), "a long, b long")
+    )
+    return connected_components(reduce(DataFrame.unionByName, links, compared.unionByName(compared_beside)))
 
 
 def _only(docs: DataFrame, ids: DataFrame) -> DataFrame:
@@ -315,11 +360,13 @@ def _confirmed_links(docs: DataFrame, groups: DataFrame, shingle_words: int, per
     members = sets.join(open_groups, "component")
     sized = members.join(
         members.groupBy("component").agg(F.ceil(F.sum(F.length("shingles")) / BLOCK_BYTES).alias("blocks")), "component"
-    ).withColumn("block", F.pmod(F.xxhash64("doc_id"), F.greatest("blocks", F.lit(1))))
+    ).withColumn("blocks", F.greatest("blocks", F.lit(1))).withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks"))
     blocks = F.collect_list(F.struct("doc_id", "shingles"))
     held = staged(sized.groupBy("component", "block").agg(blocks.alias("members")), "blocks")
-    asked = staged(sized.join(others, "doc_id").groupBy("component", "block").agg(blocks.alias("others")), "blocks")
-    crossed = held.select("component", "members").join(asked.select("component", "others"), "component")
+    asked = staged(sized.join(others, "doc_id").groupBy("component", "blocks", "block").agg(blocks.alias("others")), "blocks")
+    # each pair of blocks is a row of its own, so that the pairs of a large group are dealt over many tasks
+    every_block = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block")
+    crossed = asked.select("component", every_block, "others").join(held, ["component", "block"])
     found = crossed.select("members", "others").mapInArrow(_compare_blocks(percent), "a long, b long")
     return found.unionByName(to_first.where("near").select(F.col("doc_id").alias("a"), F.col("component").alias("b")))
 

@@ -83,6 +83,28 @@ def test_large_groups_of_near_copies_leave_their_nodes_early(spark, monkeypatch)
     assert sum(carried) < 25 * 1000, carried
 
 
+def test_documents_that_share_only_a_standard_passage_are_no_candidates(spark):
+    # made-up texts: 100 near-copies of one text, and 30 others that share just half of their words with it
+    passage = [f"standard{i}" for i in range(50)]
+    copies = [passage + [f"own{i}" for i in range(50)] + [f"copy{n}"] for n in range(100)]
+    others = [passage + [f"other{n}-{i}" for i in range(50)] for n in range(30)]
+    rows = [(n, " ".join(words)) for n, words in enumerate(copies + others)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    sketches = docs.mapInArrow(
+        near_documents._sketches(1), "doc_id long, n_shingles long, print_a long, print_b long, least binary")
+    groups = near_documents._candidate_groups(near_documents.staged(sketches, "sketches"), 0.8, 9)
+    assert {r["node"] for r in groups.collect()} == set(range(100))
+
+
+def test_documents_beside_a_large_node_are_linked_to_those_that_leave(spark, monkeypatch):
+    monkeypatch.setattr(near_documents, "PART_ROWS", 30)  # so that a node has several parts
+    words = [f"w{i}" for i in range(100)]
+    # made-up texts: near-copies of one text, some changed so much that they are similar to a part of the others only
+    rows = [(n, " ".join(words[: 100 - n % 30] + [f"new{i}" for i in range(n % 30)])) for n in range(300)]
+    got = near_documents.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 1)
+    assert {r["component_id"] for r in got.collect()} == {0}
+
+
 def test_one_of_repeated_rows_is_kept(spark):
     rows = [(1, "a b c d e f"), (1, "a b c d e f"), (2, "a b c d e f"), (3, "g h i j k l"), (None, "m n")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
