@@ -36,14 +36,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     a, b = F.greatest("a", "b"), F.least("a", "b")
     edges = staged(links.where("a != b").select(a.alias("a"), b.alias("b")).distinct(), "links")
-    seen = None
     while True:
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == seen:
+        ends = F.inline(F.array(F.struct(F.col("a").alias("node"), F.lit(1).alias("below"), F.lit(0).alias("above")),
+                                F.struct(F.col("b").alias("node"), F.lit(0).alias("below"), F.lit(1).alias("above"))))
+        nodes = edges.select(ends).groupBy("node").agg(F.sum("below").alias("below"), F.max("above").alias("above"))
+        if nodes.where("below > 1 or (below = 1 and above = 1)").isEmpty():  # all are stars
             return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
                 edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
             )
-        seen = state
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         low = both.groupBy(F.col("a").alias("hub")).agg(F.least(F.min("b"), F.first("a")).alias("low"))
         # every larger neighbour of a hub moves to the hub's smallest neighbour

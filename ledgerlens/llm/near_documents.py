@@ -212,6 +212,16 @@ def _compare_beside(threshold: float):
     return run
 
 
+def _without_detours(links: DataFrame) -> DataFrame:
+    """Join the same documents by fewer links: (a, b) with few different b for each a.
+
+    A document has a link to the leader of each of its nodes. It keeps the one to the smallest,
+    and the other leaders are linked to that one, once for all documents they have in common.
+    """
+    low = links.where("a != b").groupBy("a").agg(F.min("b").alias("low"), F.collect_set("b").alias("others"))
+    return low.select(F.explode(F.array_append("others", F.col("a"))).alias("a"), F.col("low").alias("b")).distinct()
+
+
 def _candidate_groups(sketches: DataFrame, threshold: float, trees: int) -> DataFrame:
     """(node, component): groups of documents outside which no document has a candidate."""
     sketches = sketches.select("doc_id", "least")
@@ -261,7 +271,7 @@ def _candidate_groups(sketches: DataFrame, threshold: float, trees: int) -> Data
         .sortWithinPartitions("node", "part", "near")
         .mapInArrow(_compare_beside(threshold), "a long, b long")
     )
-    return connected_components(reduce(DataFrame.unionByName, links, compared.unionByName(compared_beside)))
+    return connected_components(_without_detours(reduce(DataFrame.unionByName, links, compared.unionByName(compared_beside))))
 
 
 def _only(docs: DataFrame, ids: DataFrame) -> DataFrame:

@@ -105,6 +105,14 @@ def test_documents_beside_a_large_node_are_linked_to_those_that_leave(spark, mon
     assert {r["component_id"] for r in got.collect()} == {0}
 
 
+def test_links_to_many_leaders_shrink_to_about_one_per_document(spark):
+    links = [(doc, leader) for doc in range(20, 320) for leader in range(100, 118)] + [(7, 8), (5, 5)]
+    fewer = {tuple(r) for r in near_documents._without_detours(spark.createDataFrame(links, "a long, b long")).collect()}
+    joined = near_documents.connected_components(spark.createDataFrame(list(fewer), "a long, b long")).collect()
+    assert {r["node"]: r["component"] for r in joined} == {7: 7, 8: 7} | {doc: 20 for doc in range(20, 320)}
+    assert len(fewer) < 350
+
+
 def test_one_of_repeated_rows_is_kept(spark):
     rows = [(1, "a b c d e f"), (1, "a b c d e f"), (2, "a b c d e f"), (3, "g h i j k l"), (None, "m n")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
