@@ -60,10 +60,14 @@ def fold_deliveries(
         state_path = _write(spark, _customer_state(spark.read.parquet(current_path)), f"{name}_customers")
     else:
         ids = arrived.select("transaction_id").distinct()
-        replaced = current.join(ids, "transaction_id", "left_semi")
+        # Found by id alone and stored, these are often few enough to be sent to every task:
+        # then the current transactions are not shuffled to part them.
+        again = spark.read.parquet(_write(
+            spark, current.select("transaction_id").join(ids, "transaction_id", "left_semi"), f"{name}_again"))
+        replaced = current.join(again, "transaction_id", "left_semi")
         newest = spark.read.parquet(_write(
             spark, current_transactions(replaced.unionByName(arrived.select(current.columns))), f"{name}_newest"))
-        kept = current.join(ids, "transaction_id", "left_anti")
+        kept = current.join(again, "transaction_id", "left_anti")
         current_path = _write(spark, kept.unionByName(newest), f"{name}_transactions")
         touched = replaced.select("customer_id").unionByName(newest.select("customer_id")).distinct()
         fresh = _customer_state(spark.read.parquet(current_path).join(touched, "customer_id", "left_semi"))
